@@ -99,11 +99,13 @@ def standardize_vectors(vectors: DataFrame, col: str = "arrivals", out: str = "z
     stats = vectors.select(F.array(*[
         F.struct(F.avg(F.col(col)[i]).alias("m"), F.stddev_pop(F.col(col)[i]).alias("s")) for i in range(n)
     ])).scalar()
+    # A scalar subquery cannot sit inside a lambda, so bind it to a column first.
+    st = F.col("_stats")
     z = F.transform(
         F.col(col),
-        lambda x, i: F.when(stats[i]["s"] == 0, F.lit(0.0)).otherwise((x - stats[i]["m"]) / stats[i]["s"]),
+        lambda x, i: F.when(st[i]["s"] == 0, F.lit(0.0)).otherwise((x - st[i]["m"]) / st[i]["s"]),
     )
-    return vectors.select("station_id", z.alias(out))
+    return vectors.withColumn("_stats", stats).select("station_id", z.alias(out))
 
 
 WEATHER_DEFAULTS = {"temperature_c": 20.0, "humidity_pct": 50.0, "rain_mm": 0.0}

@@ -69,3 +69,36 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "use_utc", "checkpoint_root", "new_work_path", "local_path", "os"]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark application.
+
+    Jobs with grouped Pandas functions or stateful stream functions run code
+    from this package in Python workers. On a cluster the package is normally
+    passed with ``--py-files`` or installed on every node; when the shared
+    work folder is a local path (a local session), the package is zipped
+    there and added with ``addPyFile``.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = local_path(checkpoint_root(spark))
+    if "://" in root:
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(root, f"evcharge-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
