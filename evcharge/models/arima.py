@@ -50,13 +50,65 @@ def forecast_ar_levels(levels: np.ndarray, coef: np.ndarray, steps: int) -> np.n
     return out
 
 
+def fit_ar_mean(levels: np.ndarray, p: int) -> tuple[np.ndarray, float]:
+    """AR(p) with a constant on levels (no differencing), by least squares."""
+    if len(levels) <= p + 1:
+        return np.zeros(p), float(np.mean(levels)) if len(levels) else 0.0
+    x = np.column_stack([levels[p - i - 1: len(levels) - i - 1] for i in range(p)] + [np.ones(len(levels) - p)])
+    coef, *_ = np.linalg.lstsq(x, levels[p:], rcond=None)
+    return coef[:-1], float(coef[-1])
+
+
+def forecast_ar_mean(levels: np.ndarray, coef: np.ndarray, const: float, steps: int) -> np.ndarray:
+    """Recursive forecast of an AR(p) with constant on levels."""
+    p = len(coef)
+    hist = list(levels[-p:]) if p else []
+    hist = [float(np.mean(levels))] * (p - len(hist)) + hist
+    out = np.empty(steps)
+    for s in range(steps):
+        nxt = const + (float(np.dot(coef, hist[::-1][:p])) if p else 0.0)
+        hist.append(nxt)
+        out[s] = nxt
+    return out
+
+
+def forecast_series(levels: np.ndarray, order: int, steps: int, differenced: bool) -> np.ndarray:
+    """Forecast ``steps`` levels with ARIMA(order, 1, 0) or, if not ``differenced``, AR(order) with mean."""
+    if differenced:
+        return forecast_ar_levels(levels, fit_ar(np.diff(levels), order), steps)
+    coef, const = fit_ar_mean(levels, order)
+    return forecast_ar_mean(levels, coef, const, steps)
+
+
+def choose_differencing(levels: np.ndarray, order: int, holdout: float = 0.1) -> bool:
+    """True when differencing forecasts the last ``holdout`` of ``levels`` at least as well as a mean-reverting AR.
+
+    Both candidates are fitted on the earlier part and forecast the held-out
+    tail in one multi-step run, as they will be used.
+    """
+    n = len(levels)
+    cut = int(np.floor(n * (1.0 - holdout)))
+    if cut <= 2 * order + 2 or n - cut < 1:
+        return True
+    head, tail = levels[:cut], levels[cut:]
+    errs = {}
+    for diff in (True, False):
+        fc = np.clip(forecast_series(head, order, n - cut, diff), 0.0, None)
+        errs[diff] = float(np.mean((tail - fc) ** 2))
+    return errs[True] <= errs[False]
+
+
 def arima_forecasts(series: DataFrame, keys: list[str], value: str, order: int = 5, train: float = 0.8,
                     horizon: int = 24, min_hours: int = 20) -> DataFrame:
-    """Test-span and future forecasts of ARIMA(order, 1, 0) per series.
-
-    Fit on the first floor(train * n) hours and forecast the remaining test
-    hours; refit on all n and forecast ``horizon`` hours after the last one.
-    Forecasts are clipped at 0; series shorter than ``min_hours`` are skipped.
+    """Test-span and future forecasts per series from an autoregression of order ``order``.
+
+    The default model is ARIMA(order, 1, 0). Sparse count series rarely have a
+    unit root, so each series also tries an AR(order) with a mean on its
+    levels and keeps the one that forecasts the last tenth of its training
+    hours better. Fit on the first floor(train * n) hours and forecast the
+    remaining test hours; refit on all n and forecast ``horizon`` hours after
+    the last one. Forecasts are clipped at 0; series shorter than
+    ``min_hours`` are skipped.
     """
     key_fields = [f for f in series.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + list(T._parse_datatype_string(FORECAST_SCHEMA).fields))
@@ -69,14 +121,13 @@ def arima_forecasts(series: DataFrame, keys: list[str], value: str, order: int =
         y = pdf[value].to_numpy(dtype=float)
         hours = pd.to_datetime(pdf["hour_ts"]).reset_index(drop=True)
         n_train = int(np.floor(train * n))
+        differenced = choose_differencing(y[:n_train], order)
         rows = []
         test_steps = n - n_train
         if test_steps > 0 and n_train > order + 1:
-            coef = fit_ar(np.diff(y[:n_train]), order)
-            fc = np.clip(forecast_ar_levels(y[:n_train], coef, test_steps), 0.0, None)
+            fc = np.clip(forecast_series(y[:n_train], order, test_steps, differenced), 0.0, None)
             rows += [("test", s + 1, hours[n_train + s], fc[s]) for s in range(test_steps)]
-        coef = fit_ar(np.diff(y), order)
-        fc = np.clip(forecast_ar_levels(y, coef, horizon), 0.0, None)
+        fc = np.clip(forecast_series(y, order, horizon, differenced), 0.0, None)
         last = hours[n - 1]
         rows += [("future", s + 1, last + pd.Timedelta(hours=s + 1), fc[s]) for s in range(horizon)]
         out = pd.DataFrame(rows, columns=["kind", "step", "hour_ts", "forecast"])

@@ -172,7 +172,7 @@ def train_congestion_classifier_job(spark: SparkSession, tables_dir: str, model_
     empty = feats.select("station_id", "hour_ts", "label", F.col("label").alias("predicted")).limit(0)
     if cleaning.usable_sessions(sessions).count() < min_sessions:
         return empty
-    scored, _ = classifier.train_congestion_classifier(feats, model_path or new_work_path(spark, "congestion_model"))
+    scored, _, _ = classifier.train_congestion_classifier(feats, model_path or new_work_path(spark, "congestion_model"))
     return scored.select("station_id", "hour_ts", "label", "predicted")
 
 
@@ -201,10 +201,9 @@ def classify_congestion_job(spark: SparkSession, tables_dir: str, as_of: str = A
     out_cols = ["station_id", "avg_kwh", "avg_stay_hours", "avg_idle_hours", "lag_1", "lag_24", "roll_6"]
     if cleaning.usable_sessions(sessions).count() < min_sessions:
         return rows.select(*out_cols, F.lit(None).cast("string").alias("predicted_level")).limit(0)
-    split = classifier.time_split(feats)
-    present = split.filter("is_train").select(F.sort_array(F.collect_set("label"))).scalar()
-    _, model = classifier.train_congestion_classifier(feats, new_work_path(spark, "congestion_model"))
-    scored = classifier.with_predicted_class(model.transform(rows), present)
+    _, model, decision = classifier.train_congestion_classifier(feats, new_work_path(spark, "congestion_model"))
+    rule = decision.select(F.struct("present", "majority", "threshold")).scalar()
+    scored = classifier.with_predicted_class(model.transform(rows), rule)
     levels = F.array(*[F.lit(x) for x in classifier.LEVELS])
     return scored.select(*out_cols, levels[F.col("predicted")].alias("predicted_level"))
 
