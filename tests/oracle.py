@@ -25,6 +25,8 @@ def _norm_value(v):
         return None
     if not isinstance(v, (np.ndarray, list, tuple, dict)) and pd.isna(v):
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
