@@ -142,9 +142,19 @@ def segment_structs(points: Column) -> Column:
         points[i + 1][0].alias("lat2"), points[i + 1][1].alias("lng2")))
 
 
+def with_route_points(routes: DataFrame, out: str = "points") -> DataFrame:
+    """Parse each route's GeoJSON once into a column of [lat, lng] points.
+
+    Segment builders index the points array inside lambdas; reading a plain
+    column there keeps the JSON from being parsed again for every segment.
+    """
+    return routes.select("*", route_points(routes).alias(out))
+
+
 def route_segments(routes: DataFrame, key: str = "route_id") -> DataFrame:
     """One row per consecutive point pair of each route, in latitude-longitude order."""
-    return routes.select(key, F.explode(segment_structs(route_points(routes))).alias("s")).select(
+    pts = with_route_points(routes.select(key, "geometry"))
+    return pts.select(key, F.explode(segment_structs(F.col("points"))).alias("s")).select(
         key, F.col("s.seq").cast("int").alias("seq"), "s.lat1", "s.lng1", "s.lat2", "s.lng2")
 
 
@@ -154,10 +164,10 @@ def route_lengths(routes: DataFrame, key: str = "route_id", minutes_per_km: floa
     The length is a left fold of segment haversines inside each row, so a route
     is never split across tasks.
     """
-    segs = segment_structs(route_points(routes))
+    pts = with_route_points(routes.select(key, "geometry")).filter(F.size("points") >= 2)
+    segs = segment_structs(F.col("points"))
     km = F.aggregate(segs, F.lit(0.0), lambda acc, s: acc + haversine_km(s["lat1"], s["lng1"], s["lat2"], s["lng2"]))
-    return routes.filter(F.size(route_points(routes)) >= 2).select(
-        key, km.alias("_km")).select(
+    return pts.select(key, km.alias("_km")).select(
         key, (F.round(F.col("_km") * 10.0, 0) / 10.0).alias("length_km"),
         F.round(F.col("_km") * minutes_per_km, 0).cast("long").alias("drive_minutes"))
 

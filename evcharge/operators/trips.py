@@ -28,10 +28,16 @@ def _coordinate_text(text: F.Column) -> F.Column:
     return F.when(ok, F.struct(a.cast("double").alias("lat"), b.cast("double").alias("lng")))
 
 
+def _best_place(matches: DataFrame) -> DataFrame:
+    # Priorities are unique, so per-field min_by picks lat and lng of one place;
+    # fixed-width buffers keep this a hash aggregation.
+    return matches.groupBy("trip_id", "end").agg(
+        F.min_by("lat", F.col("priority")).alias("place_lat"), F.min_by("lng", F.col("priority")).alias("place_lng"))
+
+
 def _match_places_broadcast(ends: DataFrame, places: DataFrame) -> DataFrame:
     p = F.broadcast(places.select("priority", F.lower("name").alias("lname"), "lat", "lng"))
-    return ends.join(p, F.col("ltext").contains(F.col("lname"))).groupBy("trip_id", "end").agg(
-        F.min_by(F.struct("lat", "lng"), F.col("priority")).alias("place"))
+    return _best_place(ends.join(p, F.col("ltext").contains(F.col("lname"))))
 
 
 def _match_places_substrings(ends: DataFrame, places: DataFrame) -> DataFrame:
@@ -43,8 +49,7 @@ def _match_places_substrings(ends: DataFrame, places: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.greatest(F.length("ltext") - F.col("len") + 1, F.lit(0)))).alias("pos"),
     ).filter(F.col("pos") >= 1).select(
         "trip_id", "end", F.expr("substring(ltext, pos, len)").alias("lname"))
-    return subs.join(p, "lname").groupBy("trip_id", "end").agg(
-        F.min_by(F.struct("lat", "lng"), F.col("priority")).alias("place"))
+    return _best_place(subs.join(p, "lname"))
 
 
 def resolve_places(trips: DataFrame, places: DataFrame, broadcast_max: int = BROADCAST_PLACES_MAX) -> DataFrame:
@@ -64,22 +69,26 @@ def resolve_places(trips: DataFrame, places: DataFrame, broadcast_max: int = BRO
     else:
         found = _match_places_substrings(search, places)
     resolved = ends.join(found, ["trip_id", "end"], "left").select(
-        "trip_id", "end", F.coalesce(F.col("coord"), F.col("place")).alias("pt"))
+        "trip_id", "end", F.coalesce(F.col("coord.lat"), F.col("place_lat")).alias("lat"),
+        F.coalesce(F.col("coord.lng"), F.col("place_lng")).alias("lng"))
+    src, dst = F.col("end") == "source", F.col("end") == "destination"
     wide = resolved.groupBy("trip_id").agg(
-        F.max(F.when(F.col("end") == "source", F.col("pt"))).alias("s"),
-        F.max(F.when(F.col("end") == "destination", F.col("pt"))).alias("d"))
-    out = trips.select("trip_id").join(wide, "trip_id", "left").select(
-        "trip_id", F.col("s.lat").alias("source_lat"), F.col("s.lng").alias("source_lng"),
-        F.col("d.lat").alias("dest_lat"), F.col("d.lng").alias("dest_lng"))
+        F.max(F.when(src, F.col("lat"))).alias("source_lat"), F.max(F.when(src, F.col("lng"))).alias("source_lng"),
+        F.max(F.when(dst, F.col("lat"))).alias("dest_lat"), F.max(F.when(dst, F.col("lng"))).alias("dest_lng"))
+    out = trips.select("trip_id").join(wide, "trip_id", "left")
     ok = F.col("source_lat").isNotNull() & F.col("dest_lat").isNotNull()
     return out.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("unresolved")))
 
 
 def first_trip_routes(routes: DataFrame) -> DataFrame:
-    """The lowest-id routing answer per trip."""
-    return routes.filter(F.col("trip_id").isNotNull()).groupBy("trip_id").agg(
-        F.min_by(F.struct("route_id", "duration_s", "geometry"), F.col("route_id")).alias("r")).select(
-        "trip_id", "r.route_id", "r.duration_s", "r.geometry")
+    """The lowest-id routing answer per trip.
+
+    The lowest id is found with a hash aggregation on ids alone and joined
+    back, so geometry text never travels through an aggregation buffer.
+    """
+    r = routes.filter(F.col("trip_id").isNotNull())
+    first = r.groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
+    return r.select("trip_id", "route_id", "duration_s", "geometry").join(first, ["trip_id", "route_id"])
 
 
 def attach_routes(resolved: DataFrame, routes: DataFrame, straight_minutes_per_km: float = 2.5) -> DataFrame:
@@ -118,8 +127,8 @@ def trip_route_segments(resolved: DataFrame, routes: DataFrame) -> DataFrame:
     ok = resolved.filter(F.col("status") == "ok")
     j = ok.join(first_trip_routes(routes), "trip_id", "left")
     straight = F.array(F.array("source_lat", "source_lng"), F.array("dest_lat", "dest_lng"))
-    pts = F.when(F.col("route_id").isNotNull(), route_points(j)).otherwise(straight)
-    return j.select("trip_id", F.explode(segment_structs(pts)).alias("s")).select(
+    j = j.select("trip_id", F.when(F.col("route_id").isNotNull(), route_points(j)).otherwise(straight).alias("points"))
+    return j.select("trip_id", F.explode(segment_structs(F.col("points"))).alias("s")).select(
         "trip_id", "s.seq", "s.lat1", "s.lng1", "s.lat2", "s.lng2")
 
 
