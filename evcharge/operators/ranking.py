@@ -35,8 +35,8 @@ def nearby_stations(requests: DataFrame, stations: DataFrame, radius_km: float =
     """Every station within ``radius_km`` of each located request, nearest first, with stand-in counts."""
     pairs = candidate_pairs(requests, stations, radius_km)
     ph = placeholder_availability(stations)
-    info = stations.select("id", F.coalesce(blank_to_null(F.col("connector_type")), F.lit("CCS (DC Fast)"))
-                           .alias("charger_type"))
+    info = stations.select("id", F.when(blank_to_null(F.col("connector_type")).isNull(), F.lit("CCS (DC Fast)"))
+                           .otherwise(F.col("connector_type")).alias("charger_type"))
     dist = round_half_even(F.col("distance_km"), 2)
     w = Window.partitionBy("request_id").orderBy("distance", "id")
     return pairs.join(ph, "id").join(info, "id").withColumn("distance", dist).select(
