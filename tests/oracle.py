@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -31,10 +32,14 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return np.datetime64(v, "us")
+    if isinstance(v, np.datetime64):
+        return v.astype("datetime64[us]")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64()
+        return v.to_datetime64().astype("datetime64[us]")
     if isinstance(v, (np.floating,)):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
