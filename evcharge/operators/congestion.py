@@ -16,55 +16,64 @@ from evcharge.functions.rounding import round_half_even
 from evcharge.functions.scoring import arrival_probability as _arrival_probability
 from evcharge.functions.scoring import congestion_level, queue_wait
 from evcharge.functions.timecols import add_hours, cyclical, hour_label, hour_of_day, utc_date, weekday
-from evcharge.operators.occupancy import expected_sessions
+from evcharge.operators.occupancy import lookup_cell, lookup_expected, profile_lookup
 
 
-def _target_cells(capacity: DataFrame, target: Column) -> DataFrame:
-    return capacity.select(
-        "station_id", "capacity", "live_capacity",
-        target.alias("target_time"), hour_of_day(target).alias("hour"), weekday(target).alias("weekday"),
-    )
+def _station_targets(capacity: DataFrame, profile: DataFrame, target: Column) -> DataFrame:
+    """Capacity rows with the target time and the station's profile lookup row attached."""
+    return capacity.select("station_id", "capacity", "live_capacity", target.alias("target_time")).join(
+        profile_lookup(profile), "station_id", "left")
+
+
+def _outlook_values(hours: int) -> Column:
+    """Per offset k: the profile cell at target + k hours, else the target-hour expectation."""
+    expected, _ = lookup_expected(hour_of_day(F.col("target_time")), weekday(F.col("target_time")))
+
+    def at(k):
+        slot = add_hours(F.col("target_time"), k)
+        return F.coalesce(lookup_cell(hour_of_day(slot), weekday(slot)), expected)
+
+    return F.array(*[at(k) for k in range(hours)])
+
+
+def _pct(value: Column) -> Column:
+    return F.floor(F.least(F.lit(100.0), value / F.col("capacity") * 100.0)).cast("int")
 
 
 def station_outlook(capacity: DataFrame, profile: DataFrame, target: Column, hours: int = 6) -> DataFrame:
     """One row per (station, offset 0..hours-1): profile value or the target-hour expectation.
 
     pct = floor(min(100, value / capacity * 100)); values are not rounded to
-    whole sessions. Offsets are generated per station with ``explode``.
+    whole sessions. The offsets are read from the station's lookup row and
+    then exploded, so the profile is joined once.
     """
-    base = expected_sessions(_target_cells(capacity, target), profile).select(
-        "station_id", "capacity", "live_capacity", "target_time", F.col("expected").alias("target_expected")
-    )
-    slots = base.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(hours - 1)))).withColumn(
-        "slot_time", add_hours(F.col("target_time"), F.col("offset"))
-    ).withColumn("hour", hour_of_day(F.col("slot_time"))).withColumn("weekday", weekday(F.col("slot_time")))
-    cells = profile.select("station_id", "hour", "weekday", F.col("avg_sessions").alias("cell_value"))
-    value = F.coalesce(F.col("cell_value"), F.col("target_expected"))
-    pct = F.floor(F.least(F.lit(100.0), value / F.col("capacity") * 100.0)).cast("int")
-    return slots.join(cells, ["station_id", "hour", "weekday"], "left").select(
-        "station_id", F.col("offset").cast("int").alias("offset"), "slot_time",
-        value.alias("value"), pct.alias("pct"), "capacity", "live_capacity",
-    )
+    rows = _station_targets(capacity, profile, target).select(
+        "station_id", "capacity", "live_capacity", "target_time",
+        F.posexplode(_outlook_values(hours)).alias("offset", "value"))
+    return rows.select(
+        "station_id", F.col("offset").cast("int").alias("offset"),
+        add_hours(F.col("target_time"), F.col("offset")).alias("slot_time"),
+        "value", _pct(F.col("value")).alias("pct"), "capacity", "live_capacity")
 
 
 def predict_congestion(capacity: DataFrame, profile: DataFrame, target: Column, outlook_hours: int = 6,
                        wait_minutes_per_session: int = 12) -> DataFrame:
-    """Next-hour occupancy, free chargers, level, queue wait and outlook per station."""
-    cells = expected_sessions(_target_cells(capacity, target), profile)
-    occupied = F.least(round_half_even(F.col("expected"), 0), F.col("capacity")).cast("int")
-    pred = cells.select(
-        "station_id", "target_time", F.col("expected").alias("expected_sessions"),
-        F.col("capacity").cast("int").alias("capacity"), occupied.alias("occupied"),
-    ).withColumn("available", (F.col("capacity") - F.col("occupied")).cast("int")).withColumn(
-        "congestion_pct", F.floor(F.col("occupied") / F.col("capacity") * 100.0).cast("int")
-    )
-    outlook = (
-        station_outlook(capacity, profile, target, outlook_hours)
-        .groupBy("station_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "pct"))).alias("o"))
-        .select("station_id", F.transform("o", lambda x: x["pct"]).alias("outlook"))
-    )
-    return pred.join(outlook, "station_id", "left").select(
+    """Next-hour occupancy, free chargers, level, queue wait and outlook per station.
+
+    Everything comes from one join of capacity with the per-station profile
+    lookup row; no shuffle beyond building the profile and the capacity.
+    """
+    rows = _station_targets(capacity, profile, target)
+    expected, _ = lookup_expected(hour_of_day(F.col("target_time")), weekday(F.col("target_time")))
+    occupied = F.least(round_half_even(F.col("expected_sessions"), 0), F.col("capacity")).cast("int")
+    pred = rows.select(
+        "station_id", "target_time", expected.alias("expected_sessions"),
+        F.col("capacity").cast("int").alias("capacity"),
+        F.transform(_outlook_values(outlook_hours), _pct).alias("outlook"),
+    ).withColumn("occupied", occupied).withColumn(
+        "available", (F.col("capacity") - F.col("occupied")).cast("int")).withColumn(
+        "congestion_pct", F.floor(F.col("occupied") / F.col("capacity") * 100.0).cast("int"))
+    return pred.select(
         "station_id", "target_time", "expected_sessions", "capacity", "occupied", "available", "congestion_pct",
         congestion_level(F.col("congestion_pct")).alias("level"),
         queue_wait(F.col("occupied"), F.col("available"), wait_minutes_per_session).cast("int").alias("wait_minutes"),

@@ -178,26 +178,46 @@ def station_snapshot(sessions: DataFrame, capacity: DataFrame, as_of: Column) ->
     )
 
 
+def profile_lookup(profile: DataFrame) -> DataFrame:
+    """One row per station: its profile cells keyed by weekday * 24 + hour, and its weekday means.
+
+    A station has at most 168 cells and 7 weekday means, so the maps are
+    bounded whatever the data volume. Building them once lets every lookup
+    (target hour, six outlook hours, weekday fallback) use one equi-join on
+    station instead of re-deriving the profile for each join.
+    """
+    by_day = profile.groupBy("station_id", "weekday").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "avg_sessions"))).alias("hours"),
+        F.avg("avg_sessions").alias("day_mean"))
+    return by_day.groupBy("station_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("weekday", "hours"))).alias("cells"),
+        F.map_from_entries(F.collect_list(F.struct("weekday", "day_mean"))).alias("day_means"))
+
+
+def lookup_cell(hour: Column, day: Column) -> Column:
+    """The profile cell of (hour, weekday) from a ``profile_lookup`` row, or null."""
+    return F.col("cells")[day][hour]
+
+
+def lookup_expected(hour: Column, day: Column) -> tuple[Column, Column]:
+    """(expected value, source) for (hour, weekday): the cell, else the weekday mean, else 1.0."""
+    cell = lookup_cell(hour, day)
+    mean = F.col("day_means")[day]
+    source = (F.when(cell.isNotNull(), F.lit("cell")).when(mean.isNotNull(), F.lit("weekday_mean"))
+              .otherwise(F.lit("default")))
+    return F.coalesce(cell, mean, F.lit(1.0)), source
+
+
 def expected_sessions(targets: DataFrame, profile: DataFrame) -> DataFrame:
     """Expected occupying sessions for targets with (station_id, hour, weekday).
 
     The profile cell when present ('cell'); else the mean of the station's
-    cells on that weekday ('weekday_mean'); else 1.0 ('default'). Both lookups
-    are equi-joins on the profile, which holds at most 168 rows per station.
+    cells on that weekday ('weekday_mean'); else 1.0 ('default'). One left
+    equi-join on station with the per-station lookup row.
     """
-    cells = profile.select("station_id", "hour", "weekday", F.col("avg_sessions").alias("cell_value"))
-    day_means = profile.groupBy("station_id", "weekday").agg(F.avg("avg_sessions").alias("weekday_value"))
-    joined = targets.join(cells, ["station_id", "hour", "weekday"], "left").join(
-        day_means, ["station_id", "weekday"], "left"
-    )
-    return joined.withColumn(
-        "expected", F.coalesce(F.col("cell_value"), F.col("weekday_value"), F.lit(1.0))
-    ).withColumn(
-        "source",
-        F.when(F.col("cell_value").isNotNull(), F.lit("cell"))
-        .when(F.col("weekday_value").isNotNull(), F.lit("weekday_mean"))
-        .otherwise(F.lit("default")),
-    ).drop("cell_value", "weekday_value")
+    j = targets.join(profile_lookup(profile), "station_id", "left")
+    value, source = lookup_expected(F.col("hour"), F.col("weekday"))
+    return j.withColumn("expected", value).withColumn("source", source).drop("cells", "day_means")
 
 
 def request_expected_sessions(requests: DataFrame, profile: DataFrame) -> DataFrame:
