@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from evcharge.functions.rounding import round_half_even
 from evcharge.functions.scoring import congestion_level, parse_power_kw, queue_wait
 from evcharge.functions.text import blank_to_null
+from evcharge.session import reuse
 from evcharge.operators.spatial import stations_within, valid_point
 from evcharge.operators.stations import placeholder_availability
 
@@ -58,9 +59,10 @@ def recommend_stations(requests: DataFrame, stations: DataFrame, live: DataFrame
     is the same for all of them, so it is ranked once with a distributed
     top-k and attached to each such request.
     """
-    st = stations.filter(valid_point("latitude", "longitude")).select(
+    # The scored station table feeds both the located and the unlocated branch.
+    st = reuse(stations.filter(valid_point("latitude", "longitude")).select(
         "id", "latitude", "longitude", parse_power_kw(F.col("power_text")).alias("power_kw")
-    ).join(live.select("id", "occupancy_pct", "available", "active"), "id")
+    ).join(live.select("id", "occupancy_pct", "available", "active"), "id"))
 
     def scored(df):
         return df.withColumn(
@@ -74,7 +76,9 @@ def recommend_stations(requests: DataFrame, stations: DataFrame, live: DataFrame
 
     cols = ["request_id", "rank", "id", "distance", "travel", "power_kw", "occupancy_pct", "available",
             "wait_minutes", "level", "score"]
-    pairs = stations_within(located_requests(requests, max_km + 0.005), st, radius_col="radius")
+    # Cells about as wide as the search radius keep each request to a few cells.
+    pairs = stations_within(located_requests(requests, max_km + 0.005), st, radius_col="radius",
+                            cell_deg=max(0.2, round(max_km / 111.0, 1)))
     near = scored(pairs.withColumn("distance", round_half_even(F.col("distance_km"), 2))
                   .filter(F.col("distance") <= max_km)
                   .withColumn("travel", round_half_even(F.col("distance") * 1.5, 1)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from evcharge.operators import congestion, occupancy, spatial, trips, vehicles
 from evcharge.plans.common import AS_OF, as_of_col, tables
+from evcharge.session import reuse
 from evcharge.sources.stations import loaded_stations
 
 
@@ -115,6 +116,7 @@ def plan_trips_job(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
     is one row with status 'no_stations'.
     """
     t, resolved = _resolved(spark, tables_dir)
+    resolved = reuse(resolved)
     raw, active = _active(spark, tables_dir)
     (routes,) = tables(spark, tables_dir, "road_routes")
     along = trips.stations_along_routes(resolved, routes, active)

@@ -57,6 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def reuse(df):
+    """Materialise an intermediate that several branches of a job read, cutting its lineage.
+
+    Uses a reliable checkpoint in the shared checkpoint folder, so the result
+    survives the loss of the executors that computed it and is computed once
+    however many branches read it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
@@ -68,7 +79,7 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "use_utc", "checkpoint_root", "new_work_path", "local_path", "os"]
+__all__ = ["build_session", "use_utc", "checkpoint_root", "new_work_path", "local_path", "reuse", "os"]
 
 
 _SHIPPED: set[str] = set()
