@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evcharge.functions.timecols import hour_floor, hours_between, weekday
+from evcharge.operators.quantiles import exact_quantile
 
 
 def positive_energy(col: str = "kwh_delivered") -> Column:
@@ -96,7 +97,7 @@ def clean_sessions_forecast(sessions: DataFrame, quantile: float = 0.99) -> Data
     Constant energy keeps no rows.
     """
     base = _forecast_base(sessions)
-    q = base.select(F.percentile("kwh_delivered", quantile)).scalar()
+    q = exact_quantile(base, "kwh_delivered", quantile)
     return base.filter(F.col("kwh_delivered") < q).select(
         *FORECAST_COLUMNS, stay_hours().alias("stay_hours"), idle_hours().alias("idle_hours")
     )

@@ -17,6 +17,7 @@ from evcharge.functions.scoring import arrival_probability as _arrival_probabili
 from evcharge.functions.scoring import congestion_level, queue_wait
 from evcharge.functions.timecols import add_hours, cyclical, hour_label, hour_of_day, utc_date, weekday
 from evcharge.operators.occupancy import lookup_cell, lookup_expected, profile_lookup
+from evcharge.operators.quantiles import exact_quantile
 
 
 def _station_targets(capacity: DataFrame, profile: DataFrame, target: Column) -> DataFrame:
@@ -120,14 +121,14 @@ def arrival_probability(stations: DataFrame, profile: DataFrame, seconds: float
 def congestion_labels(hourly: DataFrame, approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Label station-hours 0/1/2 by the 0.33 and 0.66 quantiles of their arrival counts.
 
-    The exact quantile aggregates a histogram of counts, whose size is the
-    number of distinct counts, not the number of rows. ``approximate`` uses a
-    bounded sketch with rank error at most 1 / ``accuracy``.
+    Exact quantiles come from a sketch-bounded bracket (see
+    ``exact_quantile``); ``approximate`` uses the bounded sketch alone, with
+    rank error at most 1 / ``accuracy``.
     """
     if approximate:
         qs = hourly.select(F.percentile_approx("n_sessions", [0.33, 0.66], accuracy).cast("array<double>")).scalar()
     else:
-        qs = hourly.select(F.array(F.percentile("n_sessions", 0.33), F.percentile("n_sessions", 0.66))).scalar()
+        qs = F.array(exact_quantile(hourly, "n_sessions", 0.33), exact_quantile(hourly, "n_sessions", 0.66))
     return hourly.select("station_id", "hour_ts", "n_sessions", qs.alias("qs")).select(
         "station_id", "hour_ts", "n_sessions",
         F.col("qs")[0].alias("q33"), F.col("qs")[1].alias("q66"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from evcharge.functions.rounding import round_half_even
 from evcharge.functions.timecols import add_hours
 from evcharge.operators.demand import with_positions
+from evcharge.operators.quantiles import exact_quantile
 
 LOAD_CLASSES = ["Low", "Moderate", "Busy"]
 
@@ -80,8 +81,8 @@ def residuals(pairs: DataFrame) -> DataFrame:
 def load_threshold(pairs: DataFrame, quantile: float = 0.66, min_positive: int = 10, default: float = 10.0):
     """The 66th percentile of positive actuals when there are more than 10, else 10.0 (scalar subquery)."""
     pos = pairs.filter(F.col("actual") > 0)
-    return pos.select(F.when(F.count(F.lit(1)) > min_positive, F.percentile("actual", quantile))
-                      .otherwise(F.lit(default))).scalar()
+    q = exact_quantile(pos, "actual", quantile)
+    return pos.select(F.when(F.count(F.lit(1)) > min_positive, q).otherwise(F.lit(default))).scalar()
 
 
 def load_class(v, threshold) -> F.Column:
