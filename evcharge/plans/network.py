@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from evcharge.operators import occupancy, ranking, stations as st_ops
-from evcharge.operators.spatial import stations_within, valid_point
 from evcharge.plans.common import AS_OF, as_of_col, tables
 from evcharge.session import new_work_path
 from evcharge.sources.stations import ingest_stations, loaded_stations
@@ -71,5 +70,3 @@ def delay_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, raw = tables(spark, tables_dir, "app_requests", "charge_stations")
     return ranking.delay_ranking(requests, raw)
 
-
-__all__ = ["stations_within", "valid_point"]

@@ -79,7 +79,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "use_utc", "checkpoint_root", "new_work_path", "local_path", "reuse", "os"]
 
 
 _SHIPPED: set[str] = set()
