@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from evcharge.functions.timecols import add_hours
 from evcharge.operators.demand import with_positions
+from evcharge.session import reuse
 
 ORIGIN_FEATURES = ["level", "mean24", "mean168", "temperature_c", "humidity_pct", "rain_mm"]
 TARGET_FEATURES = ["hour_sin", "hour_cos", "dow_sin", "dow_cos", "month_sin", "month_cos", "week_sin", "week_cos",
@@ -90,6 +91,8 @@ def forecast_energy(features: DataFrame, model_path: str, train: float = 0.8, ho
     Rows: kind 'test' for every hour from position floor(train * n), and kind
     'future' steps 1..horizon after the last hour; predictions clipped at 0.
     """
+    # Training, test and future rows all read the feature table; compute it once.
+    features = reuse(features)
     pos = with_positions(features, [])
     n_train = F.floor(F.col("n") * train)
     train_targets = pos.filter((F.col("position") >= min_history) & (F.col("position") < n_train)).select(

@@ -10,7 +10,7 @@ from evcharge.functions.timecols import hour_of_day
 from evcharge.models import arima, classifier, clustering, energy, session_energy
 from evcharge.operators import cleaning, congestion, demand, evaluation, occupancy, series
 from evcharge.plans.common import AS_OF, as_of_col, tables
-from evcharge.session import checkpoint_root, new_work_path
+from evcharge.session import checkpoint_root, new_work_path, reuse
 from evcharge.sources.forecasts import latest_forecast, next_run_id, save_forecast
 
 
@@ -218,7 +218,8 @@ def hybrid_forecast_job(spark: SparkSession, tables_dir: str, target: str | None
     """
     sessions = _sessions(spark, tables_dir)
     clean = cleaning.clean_sessions_forecast(sessions)
-    network = demand.hourly_network_demand(clean)
+    # The network series feeds the arrival model, the features and the baseline metrics.
+    network = reuse(demand.hourly_network_demand(clean))
     (weather,) = tables(spark, tables_dir, "weather_hours")
     feats = demand.energy_features(network, weather)
     avg_kwh = clean.select(F.avg("kwh_delivered")).scalar()
