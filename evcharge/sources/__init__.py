@@ -1,5 +1,6 @@
 """Readers and writers of the stored and landed tables."""
 
+from evcharge.sources.csv_files import read_stations_csv, read_vehicles_csv
 from evcharge.sources.tables import read_table, table_exists_with_rows
 from evcharge.sources.uploads import (
     SESSION_CSV_COLUMNS,
@@ -14,7 +15,8 @@ from evcharge.sources.sessions import load_sessions_with_fallback, session_colum
 
 __all__ = [
     "SESSION_CSV_COLUMNS", "ingest_sessions", "ingest_stations", "latest_forecast",
-    "load_sessions_with_fallback", "next_run_id", "read_session_csv", "read_table",
+    "load_sessions_with_fallback", "next_run_id", "read_session_csv", "read_stations_csv", "read_table",
+    "read_vehicles_csv",
     "save_forecast", "session_columns", "table_exists_with_rows", "type_session_uploads",
     "type_stations", "upsert_sessions",
 ]
