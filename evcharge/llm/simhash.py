@@ -27,7 +27,8 @@ from evcharge.llm.common import ASCII_LOWER, stored, whole_text, with_workers
 from evcharge.llm.components import connected_components
 
 HASH_SEED = 42
-BLOCK = 512
+BLOCK = 256
+LEAF_SIZE = 4096
 
 
 def shingle_hashes(text: str, words: int) -> np.ndarray:
@@ -114,9 +115,10 @@ def leaf_links(fps: np.ndarray, own: np.ndarray, max_bits: int) -> tuple[np.ndar
             rows = entries[start:start + BLOCK]
             lo = np.searchsorted(ring, ring[rows[0]] - max_bits)
             hi = np.searchsorted(ring, ring[rows[-1]] + max_bits, side="right")
-            near = np.bitwise_count(fps[rows, None] ^ fps[None, lo:hi]) <= max_bits
-            new[rows] = np.minimum(new[rows], np.where(near, label[None, lo:hi], len(fps)).min(axis=1))
-            new[lo:hi] = np.minimum(new[lo:hi], np.where(near, new[rows, None], len(fps)).min(axis=0))
+            entry, query = np.nonzero(np.bitwise_count(fps[rows, None] ^ fps[None, lo:hi]) <= max_bits)
+            entry, query = rows[entry], query + lo
+            np.minimum.at(new, entry, label[query])
+            np.minimum.at(new, query, label[entry])
         new = new[new]
         if (new == label).all():
             linked = label != np.arange(len(fps))
@@ -124,9 +126,13 @@ def leaf_links(fps: np.ndarray, own: np.ndarray, max_bits: int) -> tuple[np.ndar
         label = new
 
 
-def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, segments: int | None = None, levels: int = 12) -> DataFrame:
-    """(a, b): links that connect exactly the fingerprints (column fp) reachable over steps of ``max_bits`` bits."""
+def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, segments: int | None = None) -> DataFrame:
+    """(a, b): links that connect exactly the fingerprints (column fp) reachable over steps of ``max_bits`` bits.
+
+    The trees get a level more each time the fingerprints double, so leaves stay about LEAF_SIZE large.
+    """
     parts = segments or max_bits + 1
+    levels = max(1, (distinct.count() // LEAF_SIZE).bit_length())
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
