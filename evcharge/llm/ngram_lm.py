@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from evcharge.llm.common import ASCII_LOWER, hash_remainder, stored, whole_text, with_workers
 
 END = xxhash.xxh64_intdigest(b"")  # the end of a text, also the context of its first word
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 BINS_PER_DECADE, LOWEST = 50, -10
 UNIGRAM, BIGRAM = 0, 1
 
