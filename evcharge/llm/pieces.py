@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 from evcharge.llm.common import whole_text, with_workers
 
 SPACE = "▁"
-CACHED_CHUNKS = 1 << 20
+CACHED_CHUNKS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -123,8 +123,8 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
                 values, counts, exact = [np.empty(0, np.int32)], [], []
                 for text in part.column(1).to_pylist():
                     ids = coder.encode(text)

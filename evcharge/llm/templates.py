@@ -64,7 +64,7 @@ def benchmark_windows(items: DataFrame, window: int, least_words: int) -> DataFr
     item = item.withColumn("part", F.slice("t", F.col("at") + 1, F.col("length")))
     is_slot = lambda w: w.isin(NUMBER, NAME, UNIT)
     places = F.filter(F.transform("part", lambda w, i: F.when(is_slot(w), i)), lambda i: i.isNotNull())
-    slots = F.transform(places, lambda i: F.struct(i.alias("i"), F.element_at("s", F.col("at") + i + 1).alias("value")))
+    slots = F.transform(places, lambda i: F.struct(i.alias("i"), F.get("s", F.col("at") + i).alias("value")))
     return item.where(2 * F.size(places) <= F.col("length")).select(
         F.xxhash64("part").alias("h"), "item_id", "item_words", "at", "length", slots.alias("slots"))
 
@@ -83,17 +83,22 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 12,
     size = known.agg(F.count("*"), F.collect_set("length")).first()
     lengths = sorted(size[1]) or [window]  # at most ``window`` numbers
     known = F.broadcast(known) if size[0] <= MOST_SENT_ROWS else known
-    words = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), template_words(F.col("text")).alias("t"), slot_words(F.col("text")).alias("s"))
-    hit = None
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    words = texts.select("doc_id", template_words(F.col("text")).alias("t"))
+    found = None
     for length in lengths:
-        found = words.select("doc_id", "s", F.posexplode(_windows("t", length)).alias("place", "h")).join(known.where(F.col("length") == length), "h")
-        pairs = F.transform("slots", lambda x: F.struct(x["value"].alias("a"), F.element_at("s", F.col("place") + x["i"] + 1).alias("b")))
-        found = found.select("doc_id", "item_id", "item_words", "at", "length", (F.col("place") - F.col("at")).alias("shift"), pairs.alias("pairs"))
-        hit = found if hit is None else hit.unionByName(found)
+        placed = words.select("doc_id", F.posexplode(_windows("t", length)).alias("place", "h")).join(known.where(F.col("length") == length), "h")
+        found = placed if found is None else found.unionByName(placed)
+    hit = stored(found.withColumn("shift", F.col("place") - F.col("at")).drop("h"), "benchmark-hits")
     same = hit.groupBy("doc_id", "item_id", "item_words", "shift").agg(
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
         F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("length") - 1)))).alias("words"))
+    # Only documents that match a window with slots are read again, for the values in them.
+    filled = hit.where(F.size("slots") > 0).groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift", "place", "slots")).alias("asked"))
+    filled = texts.join(filled, "doc_id").select("doc_id", slot_words(F.col("text")).alias("s"), F.explode("asked").alias("w"))
+    pairs = F.transform("w.slots", lambda x: F.struct(x["value"].alias("a"), F.get("s", F.col("w.place") + x["i"]).alias("b")))
+    filled = filled.select("doc_id", "w.item_id", "w.shift", pairs.alias("pairs")).groupBy("doc_id", "item_id", "shift").agg(
+        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    same = same.join(filled, ["doc_id", "item_id", "shift"], "left").withColumn("pairs", F.coalesce("pairs", F.array().cast("array<struct<a:string,b:string>>")))
     values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
     one_to_one = (values("a") == F.size("pairs")) & (values("b") == F.size("pairs"))
     covered = F.size("words") / F.col("item_words")

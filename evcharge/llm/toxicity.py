@@ -23,8 +23,9 @@ from evcharge.llm.gru import Weights, new_weights, project, train, window_logits
 STEPS, STRIDE, HIDDEN = 32, 16, 8
 MARKS = ".,;:!?\"'()[]*#$%&|-"
 GRAM_BITS, LONGEST = 18, 40
-CACHED_WORDS = 1 << 20
-WINDOWS_AT_ONCE = 4096
+CACHED_WORDS = 1 << 18
+WINDOWS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 256
 
 
 def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,11 +106,10 @@ def text_windows(texts: list[str], inputs: WordInputs) -> tuple[np.ndarray, np.n
 
 def window_scores(weights: Weights, table: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The network's logit of every window of word rows."""
-    gates = project(weights, table)
     out = np.empty(len(windows), np.float32)
     for start in range(0, len(windows), WINDOWS_AT_ONCE):
         steps = windows[start:start + WINDOWS_AT_ONCE].T
-        out[start:start + steps.shape[1]] = window_logits(weights, {s: g[steps] for s, g in gates.items()}, (steps > 0).astype(np.float32))
+        out[start:start + steps.shape[1]] = window_logits(weights, project(weights, table[steps]), (steps > 0).astype(np.float32))
     return out
 
 
@@ -174,17 +174,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out_in: int = 5, per
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         inputs = WordInputs(shared.value)
-        for batch in batches:
-            score = np.full(len(batch), shared.value.constant)
-            if shared.value.weights is not None and len(batch):
-                if len(inputs) > CACHED_WORDS:
-                    inputs = WordInputs(shared.value)
-                windows, owner = text_windows(batch["text"].tolist(), inputs)
-                logits = window_scores(shared.value.weights, inputs.table(), windows)
-                best = np.full(len(batch), -np.inf)
-                np.maximum.at(best, owner, logits)
-                score = 1 / (1 + np.exp(-best))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": score, "predicted": (score >= 0.5).astype(np.int32)})
+        for whole in batches:
+            for start in range(0, len(whole), TEXTS_AT_ONCE):
+                batch = whole.iloc[start:start + TEXTS_AT_ONCE]
+                score = np.full(len(batch), shared.value.constant)
+                if shared.value.weights is not None:
+                    if len(inputs) > CACHED_WORDS:
+                        inputs = WordInputs(shared.value)
+                    windows, owner = text_windows(batch["text"].tolist(), inputs)
+                    best = np.full(len(batch), -np.inf)
+                    np.maximum.at(best, owner, window_scores(shared.value.weights, inputs.table(), windows))
+                    score = 1 / (1 + np.exp(-best))
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": score, "predicted": (score >= 0.5).astype(np.int32)})
 
     rows = with_workers(docs).select(F.col("doc_id").cast("long").alias("doc_id"), (hash_remainder("doc_id", held_out_in) == 0).alias("held_out"), whole_text().alias("text"))
     return rows.mapInPandas(run, "doc_id long, held_out boolean, score double, predicted int")
