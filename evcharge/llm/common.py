@@ -20,6 +20,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def without_ids(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``ids`` (doc_id); rows with a null doc_id stay.
+
+    The ids are written first: Spark then knows their size when it plans the
+    join and moves the texts only if the ids are too many to send to every executor.
+    """
+    gone = stored(ids.select(F.col("doc_id").alias("__gone")).distinct(), name)
+    return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
+
+
 def with_workers(df: DataFrame) -> DataFrame:
     """The same frame, with this package importable in the session's Python workers."""
     ship_package(df.sparkSession)

@@ -23,7 +23,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from evcharge.llm.common import ASCII_LOWER, stored, whole_text, with_workers
+from evcharge.llm.common import ASCII_LOWER, stored, whole_text, with_workers, without_ids
 from evcharge.llm.components import connected_components
 
 HASH_SEED = 42
@@ -171,5 +171,4 @@ def without_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4)
     Rows without a doc_id stay, and so do repeated rows of a kept document.
     """
     found = near_duplicate_components(docs, words, max_bits)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+    return without_ids(docs, found.where(F.col("doc_id") != F.col("component_id")), "near-duplicates")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from evcharge.llm.common import stored
+from evcharge.llm.common import stored, without_ids
 
 # Placeholders are digits: all digits of the text are replaced before they are written.
 NUMBER, NAME, UNIT = "0", "1", "2"
@@ -93,7 +93,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 12,
     same = hit.groupBy("doc_id", "item_id", "item_words", "shift").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("length") - 1)))).alias("words"))
     # Only documents that match a window with slots are read again, for the values in them.
-    filled = hit.where(F.size("slots") > 0).groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift", "place", "slots")).alias("asked"))
+    filled = stored(hit.where(F.size("slots") > 0).groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift", "place", "slots")).alias("asked")), "benchmark-slots")
     filled = texts.join(filled, "doc_id").select("doc_id", slot_words(F.col("text")).alias("s"), F.explode("asked").alias("w"))
     pairs = F.transform("w.slots", lambda x: F.struct(x["value"].alias("a"), F.get("s", F.col("w.place") + x["i"]).alias("b")))
     filled = filled.select("doc_id", "w.item_id", "w.shift", pairs.alias("pairs")).groupBy("doc_id", "item_id", "shift").agg(
@@ -109,5 +109,4 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 12,
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns; rows with a null doc_id stay."""
-    found = contaminated_documents(docs, items).select(F.col("doc_id").alias("__found")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("__found"), "left_anti")
+    return without_ids(docs, contaminated_documents(docs, items), "contaminated")

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from evcharge.llm.common import hash_remainder, whole_text, with_workers
+from evcharge.llm.common import hash_remainder, whole_text, with_workers, without_ids
 from evcharge.llm.gru import Weights, new_weights, project, train, window_logits
 
 STEPS, STRIDE, HIDDEN = 32, 16, 8
@@ -193,5 +193,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out_in: int = 5, per
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not predicted toxic, with all their columns; rows with a null doc_id stay."""
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("__toxic")).distinct()
-    return docs.join(toxic, F.col("doc_id") == F.col("__toxic"), "left_anti")
+    return without_ids(docs, score_toxicity(docs, labels).where("predicted = 1"), "toxic")
