@@ -145,13 +145,14 @@ def _lagged(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
     return np.column_stack([x[start - lag: len(x) - lag] for lag in lags]) if lags else np.empty((len(x) - start, 0))
 
 
-def select_order(y: np.ndarray, period: int = 24, max_p: int = 3, max_q: int = 3, long_ar: int = 30) -> dict:
+def select_order(y: np.ndarray, period: int = 24, max_p: int = 3, max_q: int = 3, long_ar: int = 30) -> dict | None:
     """Best seasonal ARIMA(p, 1, q)(P, D, Q)_period by AIC with Hannan-Rissanen regressions.
 
     Differencing is fixed first (D = 1 when seasonal differencing lowers the
     variance of the differenced series), so every candidate is scored on the
     same sample. Innovations come from a long autoregression; each candidate is
     then one least-squares regression on lagged values and lagged innovations.
+    None when under ten values are left to score.
     """
     z = np.diff(y)
     seasonal_d = int(len(z) > 3 * period and np.var(z[period:] - z[:-period]) < np.var(z))
@@ -165,8 +166,7 @@ def select_order(y: np.ndarray, period: int = 24, max_p: int = 3, max_q: int = 3
     start = m + period + max(max_p, max_q)
     best = None
     if len(z) - start < 10:
-        return {"p": 0, "d": 1, "q": 0, "seasonal_p": 0, "seasonal_d": seasonal_d, "seasonal_q": 0,
-                "aic": float("nan"), "n_obs": 0, "n_candidates": 0}
+        return None
     target = z[start:]
     n_obs = len(target)
     tried = 0
@@ -192,7 +192,10 @@ def select_order(y: np.ndarray, period: int = 24, max_p: int = 3, max_q: int = 3
 
 def select_seasonal_orders(series: DataFrame, keys: list[str], value: str, period: int = 24,
                            min_hours: int = 100) -> DataFrame:
-    """One row per series with the AIC-best seasonal ARIMA order."""
+    """One row per series with the AIC-best seasonal ARIMA order.
+
+    A series too short to compare orders has a null order and n_candidates 0.
+    """
     key_fields = [f for f in series.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [
         T.StructField(c, T.IntegerType()) for c in ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q",
@@ -202,12 +205,10 @@ def select_seasonal_orders(series: DataFrame, keys: list[str], value: str, perio
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("hour_ts")
-        if len(pdf) < min_hours:
-            return pd.DataFrame(columns=schema.fieldNames())
-        best = select_order(pdf[value].to_numpy(dtype=float), period)
+        best = select_order(pdf[value].to_numpy(dtype=float), period) if len(pdf) >= min_hours else None
         row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(best, period=period)
-        return pd.DataFrame([row])[schema.fieldNames()]
+        row.update(best or {"n_obs": len(pdf), "n_candidates": 0}, period=period)
+        return pd.DataFrame([row], columns=schema.fieldNames(), dtype=object)
 
     ship_package(series.sparkSession)
     cols = [*keys, "hour_ts", value]

@@ -1,7 +1,7 @@
 """Direct multi-horizon energy model over the hourly feature table.
 
 The forecast for hour t at horizon h (1..24) uses only what is known at the
-origin hour o = t - h: the level and the trailing 24- and 168-hour means of
+origin hour o = t - h: the level and the trailing 24- and 144-hour means of
 total energy at o, weather at o, the energy 24 and 168 hours before t (both
 at or before o), and the calendar of t, which is known in advance. Same-hour
 count, stay and idle are never used. Training rows are expanded over all 24
@@ -20,7 +20,7 @@ from evcharge.functions.timecols import add_hours
 from evcharge.operators.demand import with_positions
 from evcharge.session import reuse
 
-ORIGIN_FEATURES = ["level", "mean24", "mean168", "temperature_c", "humidity_pct", "rain_mm"]
+ORIGIN_FEATURES = ["level", "mean24", "mean144", "temperature_c", "humidity_pct", "rain_mm"]
 TARGET_FEATURES = ["hour_sin", "hour_cos", "dow_sin", "dow_cos", "month_sin", "month_cos", "week_sin", "week_cos",
                    "is_weekend"]
 MODEL_FEATURES = ORIGIN_FEATURES + TARGET_FEATURES + ["y_lag24", "y_lag168", "horizon"]
@@ -35,7 +35,7 @@ def origin_state(features: DataFrame) -> DataFrame:
     y = F.col("target")
     return features.select(
         F.col("hour_ts").alias("origin_ts"), y.alias("level"),
-        F.avg(y).over(w.rowsBetween(-23, 0)).alias("mean24"), F.avg(y).over(w.rowsBetween(-167, 0)).alias("mean168"),
+        F.avg(y).over(w.rowsBetween(-23, 0)).alias("mean24"), F.avg(y).over(w.rowsBetween(-143, 0)).alias("mean144"),
         "temperature_c", "humidity_pct", "rain_mm")
 
 

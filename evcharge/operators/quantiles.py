@@ -1,13 +1,11 @@
-"""Exact quantiles without holding every distinct value in one task.
-
-Spark's exact ``percentile`` keeps a count per distinct value and merges all
-of them in a single task. Here a bounded sketch (``percentile_approx``, rank
-error at most 1 / accuracy of the rows) first brackets the wanted order
-statistics; only values inside the bracket (about 6 / accuracy of the rows,
-or every value of an input smaller than 4 * accuracy) are gathered, and the exact answer is read from them with the count of rows
-below the bracket. The result equals linear interpolation between order
-statistics at position p * (n - 1), zero-based. Everything is returned as a
-scalar-subquery Column, so nothing is collected to the Spark driver.
+"""Exact quantiles without holding every value in one task.
+
+Rows are first counted per distinct value, so ties never travel. A bounded
+sketch then brackets the wanted order statistics, and only the distinct values
+inside the bracket, with their counts, meet in one task, whatever the table's
+size. The result equals linear interpolation between order statistics at
+position p * (n - 1), zero-based. Everything is returned as a scalar-subquery
+Column, so nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
@@ -16,42 +14,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = 1_000_000) -> Column:
+def exact_quantile(df: DataFrame, col: str, p: float, accuracy: int = 100_000) -> Column:
     """The exact ``p`` quantile of non-null ``col`` (linear interpolation), as a scalar Column.
 
-    Null when there are no values. With n values and rank error e = 1 /
-    accuracy, the sketch quantiles at p - 3e and p + 3e lie at least 2en - 1
-    ranks outside the wanted order statistics, which is enough once n >= 4 /
-    e; smaller inputs (fewer than 4 * accuracy values) are gathered whole.
-    Either way at most about 6 * n / accuracy + 4 * accuracy values meet in
-    one task, however large the table.
+    Null when there are no values. The sketch's ranks are off by at most n /
+    accuracy, so the quantiles at p -+ 3 / accuracy enclose the wanted order
+    statistics, or in small tables miss them by one rank; the nearest value on
+    either side of the bracket covers that. At most about 8 * n / accuracy
+    distinct values lie inside.
     """
     values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    eps = 1.0 / accuracy
-    sketch = values.select(F.struct(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("x", [max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)], accuracy).alias("ab"),
-    )).scalar()
-    small = F.col("_s.n") < F.lit(4 * accuracy)
-    bracket = values.withColumn("_s", sketch).select(
-        "x", F.col("_s.n").alias("n"),
-        F.when(small, F.lit(float("-inf"))).otherwise(F.col("_s.ab")[0]).alias("a"),
-        F.when(small, F.lit(float("inf"))).otherwise(F.col("_s.ab")[1]).alias("b"))
-    parts = bracket.groupBy().agg(
-        F.coalesce(F.first("n"), F.lit(0)).alias("n"),
-        F.count_if(F.col("x") < F.col("a")).alias("below"),
-        F.sort_array(F.collect_list(F.when((F.col("x") >= F.col("a")) & (F.col("x") <= F.col("b")), F.col("x"))))
-        .alias("inside"))
+    reach = 3.0 / accuracy
+    ends = values.select(F.percentile_approx("x", [max(0.0, p - reach), min(1.0, p + reach)], accuracy)).scalar()
+    counted = values.groupBy("x").agg(F.count(F.lit(1)).alias("c")).withColumn("ends", ends)
+    low, high = F.col("x") < F.col("ends")[0], F.col("x") > F.col("ends")[1]
+    parts = counted.agg(
+        F.coalesce(F.sum("c"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(low, F.col("c"))), F.lit(0)).alias("below"),
+        F.max(F.when(low, F.col("x"))).alias("before"),
+        F.min(F.when(high, F.col("x"))).alias("after"),
+        F.sort_array(F.collect_list(F.when(~low & ~high, F.struct("x", "c")))).alias("inside"))
+
+    def at_rank(rank: Column) -> Column:
+        """The value at a zero-based rank: the first whose cumulative count passes it."""
+        start = F.struct(F.col("below").alias("seen"), F.lit(None).cast("double").alias("x"))
+        walked = F.aggregate("inside", start, lambda s, v: F.struct(
+            (s["seen"] + v["c"]).alias("seen"),
+            F.when(s["x"].isNull() & (s["seen"] + v["c"] > rank), v["x"]).otherwise(s["x"]).alias("x")))
+        return F.when(rank < F.col("below"), F.col("before")).otherwise(F.coalesce(walked["x"], F.col("after")))
+
     pos = F.lit(p) * (F.col("n") - 1)
-    lo = F.floor(pos).cast("long")
-    hi = F.ceil(pos).cast("long")
-    # element_at is one-based: zero-based rank r sits at inside[r - below + 1].
-    i_lo = (lo - F.col("below") + 1).cast("int")
-    i_hi = (hi - F.col("below") + 1).cast("int")
-    inside_ok = (i_lo >= 1) & (i_hi <= F.size("inside"))
-    x_lo = F.element_at("inside", F.greatest(i_lo, F.lit(1)))
-    x_hi = F.element_at("inside", F.greatest(i_hi, F.lit(1)))
-    value = (F.when(F.col("n") == 0, F.lit(None).cast("double"))
-             .when(inside_ok, x_lo + (pos - lo) * (x_hi - x_lo))
-             .otherwise(F.raise_error(F.lit("quantile bracket missed the order statistics"))))
+    lo, hi = at_rank(F.floor(pos).cast("long")), at_rank(F.ceil(pos).cast("long"))
+    value = F.when(F.col("n") > 0, lo + (pos - F.floor(pos)) * (hi - lo))
     return parts.select(value).scalar()

@@ -178,19 +178,36 @@ def stations_near_segments(segments: DataFrame, stations: DataFrame, key: str, m
 
     Long segments are cut into pieces no longer than ``cell_deg`` before their
     padded bounding boxes are expanded to grid cells, so a diagonal segment
-    does not cover a large empty square. The exact distance is always measured
-    to the original segment.
+    does not cover a large empty square. Only the part of a segment near the
+    stations' extent is cut, so a stray coordinate costs nothing. The exact
+    distance is always measured to the original segment.
     """
-    seg_len = F.hypot(F.col("lat2") - F.col("lat1"), F.col("lng2") - F.col("lng1"))
+    pad = max_deg + _EPS_DEG
+    extent = stations.select(F.struct(*[f(c).alias(f"{c}_{n}") for c in ("latitude", "longitude")
+                                        for n, f in (("min", F.min), ("max", F.max))])).scalar()
+    segments = segments.withColumn("_extent", extent)
+
+    def inside(a: str, b: str, side: str) -> tuple[Column, Column]:
+        """Where, from 0 to 1 along the segment, it enters and leaves the padded extent on one axis."""
+        low, high = F.col(f"_extent.{side}_min") - pad, F.col(f"_extent.{side}_max") + pad
+        step = F.col(b) - F.col(a)
+        t = [F.try_divide(edge - F.col(a), step) for edge in (low, high)]
+        flat = F.col(a).between(low, high)
+        return (F.when(step != 0, F.least(*t)).when(flat, 0.0).otherwise(2.0),
+                F.when(step != 0, F.greatest(*t)).when(flat, 1.0).otherwise(-1.0))
+
+    (lat_in, lat_out), (lng_in, lng_out) = inside("lat1", "lat2", "latitude"), inside("lng1", "lng2", "longitude")
+    segments = segments.withColumns({"t0": F.greatest(F.lit(0.0), lat_in, lng_in), "t1": F.least(F.lit(1.0), lat_out, lng_out)})
+    segments = segments.filter("t0 <= t1").drop("_extent")
+    seg_len = F.hypot(F.col("lat2") - F.col("lat1"), F.col("lng2") - F.col("lng1")) * (F.col("t1") - F.col("t0"))
     n_pieces = F.greatest(F.lit(1), F.ceil(seg_len / F.lit(cell_deg)).cast("int"))
     pieces = segments.withColumn("n", n_pieces).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    f0 = F.col("i") / F.col("n")
-    f1 = (F.col("i") + 1) / F.col("n")
+    f0 = F.col("t0") + (F.col("t1") - F.col("t0")) * F.col("i") / F.col("n")
+    f1 = F.col("t0") + (F.col("t1") - F.col("t0")) * (F.col("i") + 1) / F.col("n")
     la0 = F.col("lat1") + f0 * (F.col("lat2") - F.col("lat1"))
     la1 = F.col("lat1") + f1 * (F.col("lat2") - F.col("lat1"))
     ln0 = F.col("lng1") + f0 * (F.col("lng2") - F.col("lng1"))
     ln1 = F.col("lng1") + f1 * (F.col("lng2") - F.col("lng1"))
-    pad = max_deg + _EPS_DEG
     rows = F.sequence(cell_row(F.least(la0, la1) - pad, cell_deg), cell_row(F.greatest(la0, la1) + pad, cell_deg))
     cols = _col_range(F.least(ln0, ln1) - pad, F.greatest(ln0, ln1) + pad, F.lit(False), cell_deg)
     covered = pieces.withColumn("cell_r", F.explode(rows)).withColumn("cell_c", F.explode(cols))

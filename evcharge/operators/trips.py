@@ -134,12 +134,12 @@ def trip_route_segments(resolved: DataFrame, routes: DataFrame) -> DataFrame:
 
 def stations_along_routes(resolved: DataFrame, routes: DataFrame, active_stations: DataFrame,
                           max_deg: float = 0.05, pad: float = 0.5) -> DataFrame:
-    """Box candidates within ``max_deg`` planar degrees of the trip's route, with km from the start."""
+    """Stations within ``max_deg`` planar degrees of the trip's route and inside its padded box, with km from the start."""
     near = stations_near_segments(trip_route_segments(resolved, routes), active_stations, "trip_id", max_deg)
-    cands = trip_box_candidates(resolved, active_stations, pad)
     ends = resolved.filter(F.col("status") == "ok").select("trip_id", "source_lat", "source_lng")
     st = active_stations.select("id", "latitude", "longitude")
-    return near.join(cands, ["trip_id", "id"]).join(ends, "trip_id").join(st, "id").select(
+    in_box = F.col("latitude").between(F.col("lat_min"), F.col("lat_max")) & F.col("longitude").between(F.col("lng_min"), F.col("lng_max"))
+    return near.join(trip_boxes(resolved, pad), "trip_id").join(ends, "trip_id").join(st, "id").filter(in_box).select(
         "trip_id", "id",
         haversine_km(F.col("source_lat"), F.col("source_lng"), F.col("latitude"), F.col("longitude"))
         .alias("dist_to_start_km"))

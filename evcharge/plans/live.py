@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evcharge.operators import congestion, occupancy
-from evcharge.plans.common import AS_OF, as_of_col, tables
+from evcharge.plans.common import tables
 from evcharge.session import new_work_path, use_utc
 from evcharge.streaming.live_state import latest_lists, run_live_state, station_occupancy
 
@@ -22,9 +22,10 @@ def live_state_from_feed(spark: SparkSession, feed_path: str, capacity: DataFram
     use_utc(spark)
     work = work or new_work_path(spark, "live_state")
     schema = spark.read.parquet(feed_path).schema
-    # A file stream source lists a folder or a glob; a one-file glob streams that file alone.
-    source = feed_path if feed_path.endswith(("*", "/")) else f"{feed_path}*"
-    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    # A file stream source lists a folder or a glob; braces make a glob of this one name.
+    folder, _, name = feed_path.rstrip("/").rpartition("/")
+    source = feed_path if "*" in feed_path else f"{folder}/{{{name}}}"
+    events = spark.readStream.schema(schema).parquet(source)
     run_live_state(spark, events, f"{work}/lists", f"{work}/checkpoint")
     lists = latest_lists(spark.read.parquet(f"{work}/lists"))
     now = lists.select(F.max("max_event_time")).scalar()
@@ -38,18 +39,18 @@ def live_station_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live_state_from_feed(spark, f"{tables_dir.rstrip('/')}/session_feed.parquet", capacity)
 
 
-def enrich_live_state_job(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+def enrich_live_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live state with a six-hour outlook; stations the stream has not seen take profile predictions.
 
     One row per station seen by the stream or the profiles. ``source`` is
-    'live' for streamed stations and 'profile' for the fallback, which uses
-    the profile prediction for the current hour (no hours ahead).
+    'live' for streamed stations and 'profile' for the fallback. Outlook and
+    fallback start in the hour of the feed's latest event.
     """
-    (sessions,) = tables(spark, tables_dir, "charge_sessions")
+    sessions, feed = tables(spark, tables_dir, "charge_sessions", "session_feed")
     capacity = occupancy.station_capacity(sessions)
     profile = occupancy.weekly_occupancy_profile(sessions)
     live = live_state_from_feed(spark, f"{tables_dir.rstrip('/')}/session_feed.parquet", capacity)
-    pred = congestion.predict_congestion(capacity, profile, as_of_col(as_of, 0))
+    pred = congestion.predict_congestion(capacity, profile, feed.select(F.max("event_time")).scalar())
     fallback = pred.join(live.select("station_id"), "station_id", "left_anti").select(
         "station_id", F.col("capacity").alias("total"), F.col("occupied").cast("long").alias("active"),
         F.col("available").cast("long").alias("available"), F.col("congestion_pct").alias("occupancy_pct"),

@@ -49,7 +49,8 @@ def read_stations_csv(spark: SparkSession, path: str) -> DataFrame:
     ``id`` comes from an ``id`` column when the file has one, else from a
     64-bit hash of the row's text, so it is stable across reads. Coordinates
     that do not parse become null; ``is_active`` and the session-station link
-    are null unless the file carries them.
+    are null unless the file carries them; without a connector column every
+    connector is "AC/DC Fast".
     """
     raw = _read_text_csv(spark, path)
     cols = {src: dst for src, dst in STATION_HEADERS.items() if src in raw.columns}
@@ -57,7 +58,9 @@ def read_stations_csv(spark: SparkSession, path: str) -> DataFrame:
     row_id = (F.col("id").try_cast("long") if "id" in raw.columns
               else F.xxhash64(*[F.coalesce(F.col(c), F.lit("")) for c in text_cols]))
     out = raw.select(row_id.alias("id"), *[F.col(f"`{s}`").alias(d) for s, d in cols.items()])
-    for name in ("station_name", "city", "state", "operator", "charger_type", "connector_type", "power_text"):
+    if "connector_type" not in out.columns:
+        out = out.withColumn("connector_type", F.lit("AC/DC Fast"))
+    for name in ("station_name", "city", "state", "operator", "charger_type", "power_text"):
         if name not in out.columns:
             out = out.withColumn(name, F.lit(None).cast("string"))
     for name in ("latitude", "longitude"):

@@ -27,6 +27,6 @@ def latest_forecast(spark: SparkSession, target: str) -> DataFrame:
     The filter is a scalar subquery on the partition column, so only the
     latest run's partition is scanned for the rows themselves.
     """
-    runs = spark.read.parquet(target)
+    runs = spark.read.parquet(target).withColumn("run_id", F.col("run_id").cast("long"))
     latest = runs.select(F.max("run_id")).scalar()
     return runs.filter(F.col("run_id") == latest)

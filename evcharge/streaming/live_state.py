@@ -76,15 +76,13 @@ def _update_station(key, batches, state):
                 if ev[0] is not None and (max_us is None or ev[0] > max_us):
                     max_us = ev[0]
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    # A session whose end time is behind the watermark can never be active again.
-    sessions = {
-        sid: ev for sid, ev in sessions.items()
-        if not ((ev[2] == "end" and ev[0] is not None and ev[0] <= watermark_us)
-                or (ev[2] != "end" and ev[4] is not None and ev[4] <= watermark_us))
-    }
+    # A session can be forgotten once its end and its latest event are behind the
+    # watermark: an older event, which that one overrules, can then no longer come.
+    over = {sid: ev[0] if ev[2] == "end" or ev[4] is None else max(ev[0], ev[4]) if ev[0] is not None else ev[4]
+            for sid, ev in sessions.items() if ev[2] == "end" or ev[4] is not None}
+    sessions = {sid: ev for sid, ev in sessions.items() if over.get(sid) is None or over[sid] > watermark_us}
     state.update((json.dumps(sessions), max_us))
-    deadlines = [ev[0] if ev[2] == "end" else ev[4] for ev in sessions.values()]
-    deadlines = [d for d in deadlines if d is not None]
+    deadlines = [over[sid] for sid in sessions if over.get(sid) is not None]
     if deadlines:
         state.setTimeoutTimestamp(max(min(deadlines) // 1000 + 1, watermark_us // 1000 + 1))
     rows = [{"station_id": station, "session_id": sid, "event_type": ev[2], "event_time": _ts(ev[0]),

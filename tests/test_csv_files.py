@@ -59,3 +59,10 @@ def test_session_csv_round_trip(spark, tmp_path):
     typed = {r.session_id: r for r in type_session_uploads(read_session_csv(spark, str(tmp_path / "s.csv"))).collect()}
     assert typed["a1"].reject_reason is None and typed["a1"].connection_time is not None
     assert typed["a2"].reject_reason == "no_connection" and typed["a2"].kwh_delivered is None
+
+
+def test_session_columns_are_found_by_name(spark, tmp_path):
+    # A made-up session file with its columns in another order and some absent.
+    (tmp_path / "s.csv").write_text("kWhDelivered,connectionTime,sessionID\n7.5,2024-01-04 06:15:12,x1\n")
+    row = type_session_uploads(read_session_csv(spark, str(tmp_path / "s.csv"))).first()
+    assert (row.session_id, row.kwh_delivered, row.reject_reason, row.station_id) == ("x1", 7.5, None, None)

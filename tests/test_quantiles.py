@@ -24,3 +24,12 @@ def test_exact_quantile_matches_numpy(spark, n, p, accuracy):
 def test_exact_quantile_empty(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert df.select(exact_quantile(df, "x", 0.5).alias("q")).first().q is None
+
+
+def test_ties_travel_as_one_row(spark):
+    # Made-up counts, nine tenths of them equal.
+    vals = [1.0] * 9000 + [float(i) for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    for p in (0.33, 0.66, 0.95):
+        got = df.select(exact_quantile(df, "x", p).alias("q")).first().q
+        assert got == pytest.approx(float(np.quantile(vals, p)))

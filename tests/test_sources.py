@@ -90,9 +90,13 @@ def test_ingest_runs_once(spark, sf001, tmp_path):
     assert spark.read.parquet(target).count() == n
 
 
-def test_upsert_is_idempotent(spark, sf001, tmp_path):
-    merged = jobs.upsert_session_uploads_job(spark, sf001, str(tmp_path / "m1"))
-    typed = jobs.read_session_uploads_job(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upsert_is_idempotent(spark, folder, tmp_path):
+    from tests.conftest import data_root
+
+    tables_dir = os.path.join(data_root(), folder)
+    merged = jobs.upsert_session_uploads_job(spark, tables_dir, str(tmp_path / "m1"))
+    typed = jobs.read_session_uploads_job(spark, tables_dir)
     again = uploads.upsert_sessions(merged, typed)
     cols = uploads.SESSION_CSV_COLUMNS
 

@@ -81,3 +81,14 @@ def test_corridor_join_matches_brute_force(spark, points):
     got = {(r.trip_id, r.id) for r in spatial.stations_near_segments(sg, st, "trip_id").collect()}
     want = {(g[0], s[0]) for g in segs for s in stations if seg_dist(s[1], s[2], *g[2:]) <= 0.05}
     assert got == want and len(want) > 20
+
+
+def test_far_segments_cost_nothing(spark):
+    from evcharge.operators.spatial import stations_near_segments
+
+    # Made-up trips: one runs through a station and on to a coordinate that is no place on Earth.
+    segments = spark.createDataFrame([(1, 10.0, 70.0, 1e9, 70.0), (2, 10.0, 70.0, 10.0, 71.0), (3, 500.0, 500.0, 501.0, 500.0)],
+                                     "trip_id long, lat1 double, lng1 double, lat2 double, lng2 double")
+    stations = spark.createDataFrame([(7, 12.0, 70.01), (8, 10.01, 70.5)], "id long, latitude double, longitude double")
+    got = {(r.trip_id, r.id) for r in stations_near_segments(segments, stations, "trip_id").collect()}
+    assert got == {(1, 7), (2, 8)}

@@ -79,3 +79,39 @@ def test_stream_on_odd_tables(spark, folder, tmp_path):
     got = live_state_from_feed(spark, os.path.join(d, "session_feed.parquet"), capacity, work=str(tmp_path / "w"))
     want = live_station_state_batch(spark.read.parquet(os.path.join(d, "session_feed.parquet")), capacity)
     assert rows(got) == rows(want)
+
+
+class StationState:
+    """A stand-in for the stream's group state with a watermark the test moves."""
+
+    def __init__(self):
+        self.value, self.watermark, self.hasTimedOut = None, 0, False
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def update(self, value):
+        self.value = value
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def setTimeoutTimestamp(self, at):
+        self.deadline = at
+
+
+def test_superseded_event_stays_superseded():
+    import pandas as pd
+
+    from evcharge.streaming.live_state import _update_station
+
+    at = lambda hour: pd.Timestamp(f"2024-01-01 {hour:02d}:00")
+    event = lambda i, kind, hour, end: pd.DataFrame([{
+        "event_id": i, "session_id": "s", "event_type": kind, "event_time": at(hour), "connection_time": at(9), "expected_end": at(end)}])
+    state = StationState()
+    # At 12:00 the session is corrected to have ended at 10:00; its start of 11:00 arrives later.
+    list(_update_station(("a",), [event(2, "update", 12, 10)], state))
+    state.watermark = int(at(10).timestamp() * 1000) + 1_800_000
+    list(_update_station(("a",), [], state))
+    rows = pd.concat(_update_station(("a",), [event(1, "start", 11, 16)], state))
+    assert rows["expected_end"].tolist() == [at(10)]
