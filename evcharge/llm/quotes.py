@@ -74,11 +74,18 @@ def read_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reply_links(parts: DataFrame) -> DataFrame:
     """(message_id, parent_id): each quoting message and the earlier message it answers.
 
-    A passage belongs to the smallest message id that wrote it. The parent is
-    the writer of the longest passage at the least nested level that has a known writer.
+    A passage belongs to the smallest message id that wrote it in answer to the
+    same passage, or else to the smallest that wrote it at all; so a phrase that
+    many threads repeat does not tie them together. The parent is the writer of
+    the longest passage at the least nested level that has a known writer.
     """
-    written = parts.where("level = 0").groupBy("h").agg(F.min("message_id").alias("parent_id"))
-    quoted = parts.where("level > 0").join(written, "h").where("parent_id < message_id")
+    answered = parts.where("level > 0").groupBy("message_id", (F.col("level") - 1).alias("level")).agg(
+        F.max(F.struct("size", "h"))["h"].alias("answered"))
+    placed = parts.join(answered, ["message_id", "level"], "left").withColumn("answered", F.coalesce("answered", F.lit(0)))
+    written = placed.where("level = 0").groupBy("h", "answered").agg(F.min("message_id").alias("same"))
+    anywhere = written.groupBy("h").agg(F.min("same").alias("other"))
+    quoted = placed.where("level > 0").join(anywhere, "h").join(written, ["h", "answered"], "left")
+    quoted = quoted.withColumn("parent_id", F.when(F.col("same") < F.col("message_id"), F.col("same")).otherwise(F.col("other"))).where("parent_id < message_id")
     best = F.min(F.struct("level", (-F.col("size")).alias("s"), "parent_id"))
     return quoted.groupBy("message_id").agg(best["parent_id"].alias("parent_id"))
 
@@ -86,13 +93,13 @@ def reply_links(parts: DataFrame) -> DataFrame:
 def reply_paths(ids: DataFrame, links: DataFrame) -> DataFrame:
     """(message_id, path): the messages from the first of the thread down to this one.
 
-    Every round doubles the length of the known paths.
+    Every round doubles the length of the paths that have not reached a first message yet.
     """
     state = stored(ids.join(links, "message_id", "left").select("message_id", F.array("message_id").alias("path"), F.col("parent_id").alias("top")), "paths")
     while not state.where("top is not null").isEmpty():
         above = state.select(F.col("message_id").alias("top"), F.col("path").alias("rest"), F.col("top").alias("next"))
-        state = stored(state.join(above, "top", "left").select(
-            "message_id", F.concat(F.coalesce("rest", F.array().cast("array<bigint>")), "path").alias("path"), F.col("next").alias("top")), "paths")
+        longer = state.where("top is not null").join(above, "top").select("message_id", F.concat("rest", "path").alias("path"), F.col("next").alias("top"))
+        state = stored(state.where("top is null").unionByName(longer), "paths")
     return state.select("message_id", "path")
 
 

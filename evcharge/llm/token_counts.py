@@ -52,9 +52,10 @@ def document_token_counts(spark: SparkSession, path: str, separator: int, width:
     scanned = sizes.select("path", "block", "offset", "size", "last", "closed", F.coalesce(F.sum("closed").over(before), F.lit(0)).alias("doc_no"),
                            F.coalesce(F.max(F.col("offset") + F.col("last") + 1).over(before), F.lit(0)).alias("open_from"))
     ended = scanned.join(blocks.select("path", "block", "ends"), ["path", "block"])
-    starts = F.concat(F.array("open_from"), F.transform("ends", lambda e: F.col("offset") + e + 1))
-    docs = ended.select("doc_no", "offset", starts.alias("starts"), F.posexplode("ends").alias("i", "end")).select(
-        (F.col("doc_no") + F.col("i")).alias("doc_no"), F.get("starts", F.col("i")).alias("start"), (F.col("offset") + F.col("end")).alias("end"))
+    start = lambda i: F.when(i == 0, F.col("open_from")).otherwise(F.col("offset") + F.get("ends", i - 1) + 1)
+    spans = F.transform("ends", lambda e, i: F.struct(start(i).alias("start"), (F.col("offset") + e).alias("end")))
+    docs = ended.select("doc_no", F.posexplode(spans).alias("i", "span")).select(
+        (F.col("doc_no") + F.col("i")).alias("doc_no"), F.col("span.start").alias("start"), F.col("span.end").alias("end"))
     behind = F.max(F.greatest("open_from", F.coalesce(F.col("offset") + F.col("last") + 1, F.lit(0))))
     rest = scanned.agg(F.max(F.col("doc_no") + F.col("closed")).alias("doc_no"), behind.alias("start"), F.sum("size").alias("end")).where("start < end")
     return docs.unionByName(rest).select("doc_no", "start", (F.col("end") - F.col("start")).alias("n_tokens"))

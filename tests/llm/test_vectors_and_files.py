@@ -52,6 +52,14 @@ def test_conversations_follow_quotes(spark):
     assert quotes.conversations_from_quotes(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
+def test_repeated_phrase_keeps_threads_apart(spark):
+    # Made-up mails: "Thanks." answers two different messages and is answered in both threads.
+    mails = [(1, "Here is the plan."), (2, "Thanks.\n\n> Here is the plan."), (11, "The room is booked."), (12, "Thanks.\n\n> The room is booked."),
+             (13, "Welcome.\n\n> Thanks.\n\n>> The room is booked.")]
+    got = quotes.conversations_from_quotes(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert sorted([t["message_id"] for t in r["turns"]] for r in got) == [[1, 2], [11, 12, 13]]
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     w = {k: v.astype(np.float64) for k, v in gru.new_weights(3, 3).items()}
