@@ -25,6 +25,8 @@ from evcharge.functions.timecols import (
 from evcharge.functions.rounding import round_half_even
 from evcharge.operators.cleaning import usable_sessions
 
+HOUR_SHARES = 8
+
 
 def _slot_hours(start: Column, end: Column) -> Column:
     """Hour starts h with floor_hour(start) <= h < ceil_hour(end); empty when end <= start."""
@@ -103,13 +105,19 @@ def active_at(sessions: DataFrame, instants: DataFrame, instant_col: str = "inst
     """Pairs (instant row, session row) with connection <= instant < disconnect.
 
     Equi-join on the hour bucket (and on station when ``by_station``), then the
-    exact interval test. Both inputs keep all their columns.
+    exact interval test. Both inputs keep all their columns. Without a station
+    to join on, each hour's sessions are dealt over ``HOUR_SHARES`` tasks and
+    its instants go to all of them, so a peak hour is not one task's work.
     """
     sess = _hour_buckets(sessions)
     inst = instants.withColumn("bucket", epoch_hour(F.col(instant_col)))
-    keys = ["bucket", "station_id"] if by_station else ["bucket"]
+    keys = ["bucket", "station_id"]
+    if not by_station:
+        keys = ["bucket", "share"]
+        sess = sess.withColumn("share", F.pmod(F.xxhash64("station_id", "connection_time"), F.lit(HOUR_SHARES)).cast("int"))
+        inst = inst.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOUR_SHARES - 1))))
     cond = (F.col("connection_time") <= F.col(instant_col)) & (F.col(instant_col) < F.col("disconnect_time"))
-    return inst.join(sess, on=keys, how="inner").filter(cond).drop("bucket")
+    return inst.join(sess, on=keys, how="inner").filter(cond).drop("bucket", "share")
 
 
 def request_instants(requests: DataFrame) -> DataFrame:

@@ -90,41 +90,41 @@ def stations_within(origins: DataFrame, stations: DataFrame, radius_col: str = "
             .withColumn("distance_km", d).filter(F.col("distance_km") <= F.col(radius_col)))
 
 
-def stations_in_boxes(boxes: DataFrame, stations: DataFrame, cell_deg: float = 0.5, max_cells: int = 400) -> DataFrame:
+def stations_in_boxes(boxes: DataFrame, stations: DataFrame, cell_deg: float = 0.5, across: int = 8) -> DataFrame:
     """(box, station) pairs with the station inside the box, bounds inclusive.
 
-    ``boxes`` needs lat_min, lat_max, lng_min, lng_max. Boxes covering at most
-    ``max_cells`` grid cells join on (row, col); wider boxes join on the
-    latitude band only and filter longitude on the matched pairs. Cell keys are
-    computed from coordinates clamped to ±1000 degrees on both sides, which is
-    monotone, so junk coordinates stay exact without overflowing the keys.
+    ``boxes`` needs lat_min, lat_max, lng_min, lng_max. The grid has levels,
+    each with cells twice as wide as the one below. A station has one cell on
+    every level; a box is looked up on the lowest level where it is at most
+    ``across`` cells wide, so a huge box needs no more keys than a small one.
+    Cell keys are computed from coordinates clamped to ±1000 degrees on both
+    sides, which is monotone, so junk coordinates stay exact without
+    overflowing the keys.
     """
-    def clamp(c):
-        return F.least(F.greatest(c, F.lit(-1000.0)), F.lit(1000.0))
+    top = max(0, math.ceil(math.log2(2000.0 / (across * cell_deg))))
 
-    def row(c):
-        return F.floor(clamp(c) / F.lit(cell_deg)).cast("long")
+    def clamp(c):
+        return F.least(F.greatest(F.col(c), F.lit(-1000.0)), F.lit(1000.0))
 
-    def col(c):
-        return F.floor(clamp(c) / F.lit(cell_deg)).cast("long")
+    def cell(c):
+        return F.floor(clamp(c) / (F.lit(cell_deg) * F.pow(F.lit(2.0), F.col("cell_l")))).cast("long")
 
-    s = stations.withColumn("cell_r", row(F.col("latitude"))).withColumn("cell_c", col(F.col("longitude")))
-    r0, r1 = row(F.col("lat_min")), row(F.col("lat_max"))
-    c0, c1 = col(F.col("lng_min")), col(F.col("lng_max"))
-    n_cells = (r1 - r0 + 1) * (c1 - c0 + 1)
+    s = stations.withColumn("cell_l", F.explode(F.sequence(F.lit(0), F.lit(top))))
+    s = s.withColumns({"cell_r": cell("latitude"), "cell_c": cell("longitude")})
+    width = F.greatest(clamp("lat_max") - clamp("lat_min"), clamp("lng_max") - clamp("lng_min"))
+    # The logarithm of zero is null, which greatest and least pass over.
+    level = F.least(F.greatest(F.ceil(F.log2(width / (across * cell_deg))), F.lit(0)), F.lit(top)).cast("int")
     b = boxes.filter(F.col("lat_min").isNotNull() & F.col("lng_min").isNotNull()
                      & F.col("lat_max").isNotNull() & F.col("lng_max").isNotNull()
                      & ~F.isnan("lat_min") & ~F.isnan("lat_max") & ~F.isnan("lng_min") & ~F.isnan("lng_max")
                      & (F.col("lat_min") <= F.col("lat_max")) & (F.col("lng_min") <= F.col("lng_max")))
     inside = (F.col("latitude").between(F.col("lat_min"), F.col("lat_max"))
               & F.col("longitude").between(F.col("lng_min"), F.col("lng_max")))
-    small = (b.filter(n_cells <= max_cells)
-             .withColumn("cell_r", F.explode(F.sequence(r0, r1)))
-             .withColumn("cell_c", F.explode(F.sequence(c0, c1))))
-    wide = b.filter(n_cells > max_cells).withColumn("cell_r", F.explode(F.sequence(r0, r1)))
-    pairs_small = small.join(s, ["cell_r", "cell_c"]).drop("cell_r", "cell_c").filter(inside)
-    pairs_wide = wide.join(s.drop("cell_c"), ["cell_r"]).drop("cell_r").filter(inside)
-    return pairs_small.unionByName(pairs_wide)
+    b = (b.withColumn("cell_l", level)
+         .withColumn("cell_r", F.explode(F.sequence(cell("lat_min"), cell("lat_max"))))
+         .withColumn("cell_c", F.explode(F.sequence(cell("lng_min"), cell("lng_max")))))
+    keys = ["cell_l", "cell_r", "cell_c"]
+    return b.join(s, keys).drop(*keys).filter(inside)
 
 
 def route_points(routes: DataFrame, geometry: str = "geometry") -> Column:

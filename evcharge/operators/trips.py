@@ -15,10 +15,6 @@ from evcharge.operators.spatial import (
     stations_near_segments,
 )
 
-# Place lists up to this many rows are broadcast for the substring search;
-# longer ones are matched with an exact substring equi-join instead.
-BROADCAST_PLACES_MAX = 100_000
-
 
 def _coordinate_text(text: F.Column) -> F.Column:
     """(lat, lng) from text of exactly two comma-separated decimal numbers, else null."""
@@ -28,20 +24,8 @@ def _coordinate_text(text: F.Column) -> F.Column:
     return F.when(ok, F.struct(a.cast("double").alias("lat"), b.cast("double").alias("lng")))
 
 
-def _best_place(matches: DataFrame) -> DataFrame:
-    # Priorities are unique, so per-field min_by picks lat and lng of one place;
-    # fixed-width buffers keep this a hash aggregation.
-    return matches.groupBy("trip_id", "end").agg(
-        F.min_by("lat", F.col("priority")).alias("place_lat"), F.min_by("lng", F.col("priority")).alias("place_lng"))
-
-
-def _match_places_broadcast(ends: DataFrame, places: DataFrame) -> DataFrame:
-    p = F.broadcast(places.select("priority", F.lower("name").alias("lname"), "lat", "lng"))
-    return _best_place(ends.join(p, F.col("ltext").contains(F.col("lname"))))
-
-
-def _match_places_substrings(ends: DataFrame, places: DataFrame) -> DataFrame:
-    """Exact substring matching as an equi-join: every substring of each name length."""
+def _match_places(ends: DataFrame, places: DataFrame) -> DataFrame:
+    """The lowest-priority place named in each text, as an equi-join on every substring of each name length."""
     p = places.select("priority", F.lower("name").alias("lname"), "lat", "lng")
     lengths = p.select(F.sort_array(F.collect_set(F.length("lname")))).scalar()
     subs = ends.select("trip_id", "end", "ltext", F.explode(lengths).alias("len")).select(
@@ -49,10 +33,13 @@ def _match_places_substrings(ends: DataFrame, places: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(1), F.greatest(F.length("ltext") - F.col("len") + 1, F.lit(0)))).alias("pos"),
     ).filter(F.col("pos") >= 1).select(
         "trip_id", "end", F.expr("substring(ltext, pos, len)").alias("lname"))
-    return _best_place(subs.join(p, "lname"))
+    # Priorities are unique, so per-field min_by picks lat and lng of one place;
+    # fixed-width buffers keep this a hash aggregation.
+    return subs.join(p, "lname").groupBy("trip_id", "end").agg(
+        F.min_by("lat", F.col("priority")).alias("place_lat"), F.min_by("lng", F.col("priority")).alias("place_lng"))
 
 
-def resolve_places(trips: DataFrame, places: DataFrame, broadcast_max: int = BROADCAST_PLACES_MAX) -> DataFrame:
+def resolve_places(trips: DataFrame, places: DataFrame) -> DataFrame:
     """Coordinates for each trip's source and destination text.
 
     Text of two comma-separated decimals is (lat, lng) with no range check;
@@ -64,11 +51,7 @@ def resolve_places(trips: DataFrame, places: DataFrame, broadcast_max: int = BRO
         F.struct(F.lit("destination").alias("end"), F.col("destination").alias("text")))).alias("e")).select(
         "trip_id", "e.end", "e.text", F.lower(F.col("e.text")).alias("ltext"), _coordinate_text(F.col("e.text")).alias("coord"))
     search = ends.filter(F.col("coord").isNull() & F.col("ltext").isNotNull())
-    if places.count() <= broadcast_max:
-        found = _match_places_broadcast(search, places)
-    else:
-        found = _match_places_substrings(search, places)
-    resolved = ends.join(found, ["trip_id", "end"], "left").select(
+    resolved = ends.join(_match_places(search, places), ["trip_id", "end"], "left").select(
         "trip_id", "end", F.coalesce(F.col("coord.lat"), F.col("place_lat")).alias("lat"),
         F.coalesce(F.col("coord.lng"), F.col("place_lng")).alias("lng"))
     src, dst = F.col("end") == "source", F.col("end") == "destination"
