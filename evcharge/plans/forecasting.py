@@ -177,8 +177,12 @@ def train_congestion_classifier_job(spark: SparkSession, tables_dir: str, model_
 
 
 def classify_congestion_job(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, hours_ahead: int = 1,
-                            min_sessions: int = 100) -> DataFrame:
-    """Next-hour congestion level of every station from the fitted classifier and its history."""
+                            min_sessions: int = 100, model_path: str | None = None) -> DataFrame:
+    """Next-hour congestion level of every station from the fitted classifier and its history.
+
+    With the ``model_path`` of an earlier training run that model scores, and
+    nothing is fitted; without one a model is fitted on these tables first.
+    """
     sessions, hourly, feats = _classifier_inputs(spark, tables_dir)
     target = as_of_col(as_of, hours_ahead)
     capacity = occupancy.station_capacity(sessions)
@@ -199,9 +203,12 @@ def classify_congestion_job(spark: SparkSession, tables_dir: str, as_of: str = A
                     F.coalesce("lag_24", F.lit(0.0)).alias("lag_24"))
             .withColumn("roll_6", F.col("lag_1")))
     out_cols = ["station_id", "avg_kwh", "avg_stay_hours", "avg_idle_hours", "lag_1", "lag_24", "roll_6"]
-    if cleaning.usable_sessions(sessions).count() < min_sessions:
-        return rows.select(*out_cols, F.lit(None).cast("string").alias("predicted_level")).limit(0)
-    _, model, decision = classifier.train_congestion_classifier(feats, new_work_path(spark, "congestion_model"))
+    if model_path is None:
+        if cleaning.usable_sessions(sessions).count() < min_sessions:
+            return rows.select(*out_cols, F.lit(None).cast("string").alias("predicted_level")).limit(0)
+        model_path = new_work_path(spark, "congestion_model")
+        classifier.train_congestion_classifier(feats, model_path)
+    model, decision = classifier.load_congestion_classifier(spark, model_path)
     rule = decision.select(F.struct("present", "majority", "threshold")).scalar()
     scored = classifier.with_predicted_class(model.transform(rows), rule)
     levels = F.array(*[F.lit(x) for x in classifier.LEVELS])

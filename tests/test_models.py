@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from evcharge.models import arima
+from evcharge.models import arima, classifier
 from evcharge.models.classifier import time_split
 from evcharge.models.session_energy import split_samples
 from evcharge.operators import series
+from evcharge.operators.congestion import CONGESTION_FEATURES
 from evcharge.plans import congestion as cg
 from evcharge.plans import forecasting as fc
 
@@ -87,6 +89,29 @@ def test_classifier_laws(spark, folder, tmp_path):
     assert set(c.predicted) <= set(train.label)
 
 
+def test_classifier_finds_planted_signal_and_scores_when_loaded(spark, sf001, tmp_path, monkeypatch):
+    rng = np.random.default_rng(5)
+    n = 3000
+    # Made-up station-hours whose class follows from the arrivals of the hour before.
+    rows = pd.DataFrame({f: rng.normal(size=n) for f in CONGESTION_FEATURES})
+    rows["lag_1"] = rng.integers(0, 9, n).astype(float)
+    rows["label"] = (rows["lag_1"] // 3).astype(int)
+    rows["station_id"] = [f"s{i % 10}" for i in range(n)]
+    rows["hour_ts"] = pd.date_range("2024-01-01", periods=n, freq="h")
+    path = str(tmp_path / "model")
+    scored, _, _ = classifier.train_congestion_classifier(spark.createDataFrame(rows), path, rounds=5)
+    got = scored.select("label", "predicted").toPandas()
+    assert len(got) == n // 5
+    assert (got.label == got.predicted).mean() > 0.9 > (got.label == 0).mean()
+
+    def refuse(*args, **params):
+        raise AssertionError("a saved model is not fitted again")
+
+    monkeypatch.setattr(classifier, "train_congestion_classifier", refuse)
+    levels = fc.classify_congestion_job(spark, sf001, model_path=path).toPandas()
+    assert len(levels) and set(levels.predicted_level) <= set(classifier.LEVELS)
+
+
 def test_cluster_laws(spark, sf001):
     cl = fc.cluster_stations_job(spark, sf001).toPandas()
     z = fc.standardized_usage_vectors_job(spark, sf001).toPandas()
