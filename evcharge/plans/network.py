@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from evcharge.operators import occupancy, ranking, stations as st_ops
@@ -9,11 +11,14 @@ from evcharge.plans.common import AS_OF, as_of_col, tables
 from evcharge.session import new_work_path
 from evcharge.sources.stations import ingest_stations, loaded_stations
 
+log = logging.getLogger(__name__)
+
 
 def ingest_stations_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Load the station directory once and return the loaded rows (read back from the table)."""
+    """Load the station directory once and return the loaded rows (read back from the table); logs the row counts."""
     (raw,) = tables(spark, tables_dir, "charge_stations")
-    written, _ = ingest_stations(raw, target or new_work_path(spark, "stations_store"))
+    written, counts = ingest_stations(raw, target or new_work_path(spark, "stations_store"))
+    log.info("%d stations loaded, %d skipped", counts["loaded"], counts["skipped"])
     return written
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from evcharge.models import arima, classifier
 from evcharge.models.classifier import time_split
-from evcharge.models.session_energy import split_samples
+from evcharge.models.session_energy import predict_session_energy, split_samples
 from evcharge.operators import series
 from evcharge.operators.congestion import CONGESTION_FEATURES
 from evcharge.plans import congestion as cg
@@ -77,6 +77,20 @@ def test_session_energy_not_worse_than_mean(spark, sf001):
     assert np.sqrt(np.mean((p.actual - p.predicted) ** 2)) <= np.sqrt(np.mean((p.actual - mean) ** 2)) + 1e-9
 
 
+def test_session_energy_finds_planted_signal(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    # Made-up samples whose energy follows from the stay of the session before.
+    for i in range(1200):
+        window = rng.uniform(0, 100, (10, 4))
+        rows.append((f"s{i % 4}", 10 + i // 4, f"x{i}", window.tolist(), float(0.2 * window[9, 3] + rng.normal())))
+    samples = spark.createDataFrame(
+        rows, "station_id string, position long, session_id string, window array<array<double>>, target double")
+    p = predict_session_energy(samples).toPandas()
+    assert len(p) == 240
+    assert np.sqrt(np.mean((p.actual - p.predicted) ** 2)) < 0.5 * p.actual.std()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_classifier_laws(spark, folder, tmp_path):
     from tests.conftest import data_root
