@@ -31,11 +31,11 @@ def slot_words(text: Column) -> Column:
 def template_words(text: Column) -> Column:
     """The text's words with placeholders for numbers, units behind numbers, and names.
 
-    A name is a capitalised word inside a sentence.
+    A name is a capitalised word inside a sentence; words all in capitals are none, so a shouted copy still matches.
     """
     out = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
     out = F.regexp_replace(out, rf"(?<=0)(\s?)(?i:{UNITS})(?!\p{{L}})", f" {UNIT}")
-    out = F.regexp_replace(out, r"\p{Lu}(?<=[\p{Ll}\d,;] .)\p{L}*", NAME)
+    out = F.regexp_replace(out, r"\p{Lu}(?<=[\p{Ll}\d,;] .)\p{Ll}\p{L}*", NAME)
     return _words(out)
 
 

@@ -127,11 +127,23 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 3, epochs: i
             grams[label, np.unique(_grams(found)[0])] += 1
     sizes = (int(y.sum()), int(len(y) - y.sum()))
     known = sorted(words[0].keys() | words[1].keys())
-    ratios = _log_odds(*(np.array([words[k][w] for w in known], np.float64) for k in (1, 0)), *sizes)
-    model = ToxicityModel(dict(zip(known, ratios.tolist())), _log_odds(grams[1], grams[0], *sizes))
-    inputs = WordInputs(model)
-    windows, owner = text_windows(texts, inputs)
-    table = inputs.table()
+    word_counts = np.array([[words[k][w] for w in known] for k in (0, 1)], np.int64)
+
+    def counted(own: int | None = None) -> ToxicityModel:
+        """Ratios over all texts or, to read a training text of label ``own``, over all but that text."""
+        less = np.array([[own == 0], [own == 1]], np.int64)
+        w, g = word_counts - less, np.maximum(grams - less, 0)
+        seen = np.flatnonzero((w.min(axis=0) >= 0) & (w.sum(axis=0) > 0))
+        ratios = _log_odds(w[1, seen], w[0, seen], *sizes)
+        return ToxicityModel(dict(zip([known[i] for i in seen], ratios.tolist())), _log_odds(g[1], g[0], *sizes))
+
+    model = counted()
+    windows, owner, table = np.empty((0, STEPS), np.int64), np.empty(0, np.int64), np.zeros((1, 4), np.float32)
+    for label in (0, 1):
+        inputs, members = WordInputs(counted(own=label)), np.flatnonzero(y == label)
+        rows, text = text_windows([texts[i] for i in members], inputs)
+        windows = np.concatenate((windows, np.where(rows > 0, rows + len(table) - 1, 0)))
+        owner, table = np.concatenate((owner, members[text])), np.concatenate((table, inputs.table()[1:]))
     weights = new_weights(4, HIDDEN)
     score = table[windows][:, :, [0, 2]].max(axis=1).sum(axis=1)
     balance = np.where(y == 1, len(y) / (2 * sizes[0]), len(y) / (2 * sizes[1])).astype(np.float32)
