@@ -29,6 +29,7 @@ from evcharge.llm.components import connected_components
 HASH_SEED = 42
 BLOCK = 256
 LEAF_SIZE = 4096
+MOST_AT_ONCE = 4 * LEAF_SIZE
 
 
 def shingle_hashes(text: str, words: int) -> np.ndarray:
@@ -126,10 +127,25 @@ def leaf_links(fps: np.ndarray, own: np.ndarray, max_bits: int) -> tuple[np.ndar
         label = new
 
 
-def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, segments: int | None = None) -> DataFrame:
+def dealt_leaves(placed: DataFrame, most: int) -> DataFrame:
+    """Add (first, second), so that no group of one leaf and these two holds much over ``most`` fingerprints.
+
+    Thousands of near copies of one text share their leaves, and no further
+    vantage point parts them. Such a leaf is cut into chunks, and every two
+    chunks meet in a group of their own.
+    """
+    large = placed.groupBy("segment", "leaf").agg(F.count("*").alias("n")).where(F.col("n") > most)
+    cut = placed.join(large, ["segment", "leaf"], "left").withColumn("chunks", F.coalesce(F.ceil(2 * F.col("n") / most), F.lit(1)))
+    cut = cut.withColumn("mine", F.pmod(F.xxhash64("fp"), "chunks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+    met = cut.where((F.col("other") != F.col("mine")) | (F.col("chunks") == 1))
+    return met.select(*placed.columns, F.least("mine", "other").alias("first"), F.greatest("mine", "other").alias("second"))
+
+
+def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, segments: int | None = None, most: int = MOST_AT_ONCE) -> DataFrame:
     """(a, b): links that connect exactly the fingerprints (column fp) reachable over steps of ``max_bits`` bits.
 
-    The trees get a level more each time the fingerprints double, so leaves stay about LEAF_SIZE large.
+    The trees get a level more each time the fingerprints double, so leaves stay
+    about LEAF_SIZE large; a task compares about ``most`` fingerprints at a time.
     """
     parts = segments or max_bits + 1
     levels = max(1, (distinct.count() // LEAF_SIZE).bit_length())
@@ -142,8 +158,8 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int = 4, segments: int |
         a, b = leaf_links(leaf["fp"].to_numpy(np.int64).view(np.uint64), leaf["own"].to_numpy(bool), max_bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    placed = with_workers(distinct).select("fp").mapInPandas(place, "segment int, leaf long, fp long, own boolean")
-    return placed.groupBy("segment", "leaf").applyInPandas(search, "a long, b long").distinct()
+    placed = stored(with_workers(distinct).select("fp").mapInPandas(place, "segment int, leaf long, fp long, own boolean"), "leaves")
+    return dealt_leaves(placed, most).groupBy("segment", "leaf", "first", "second").applyInPandas(search, "a long, b long").distinct()
 
 
 def near_duplicate_components(docs: DataFrame, words: int = 4, max_bits: int = 4, segments: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from evcharge.llm import simhash
+from evcharge.llm.components import connected_components
 
 
 def brute_fingerprint(text: str | None, words: int = 4) -> int:
@@ -85,6 +86,21 @@ def test_tree_search_finds_every_link(segments):
     assert {frozenset((a, b)) for a, b in zip(base.tolist(), near.tolist()) if a != b} <= linked
 
 
+def test_large_leaves_are_dealt_over_tasks_without_losing_links(spark):
+    rng = np.random.default_rng(9)
+    centre = rng.integers(0, 1 << 62)
+    flips = {tuple(sorted(rng.choice(62, rng.integers(0, 7), replace=False).tolist())) for _ in range(250)}
+    fps = sorted({int(centre) ^ sum(1 << b for b in f) for f in flips} | {int(x) for x in rng.integers(0, 1 << 62, 50)})
+    table = spark.createDataFrame([(f,) for f in fps], "fp long")
+    links = simhash.similar_fingerprints(table, 4, most=40).collect()
+    found = brute_components(fps, fps, 4)
+    root = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert [root.get(f, f) for f in fps] == found
+    leaves = spark.createDataFrame(simhash.tree_leaves(np.array(fps, np.uint64), 4, 5, levels=1))
+    groups = simhash.dealt_leaves(leaves, 40).groupBy("segment", "leaf", "first", "second").count()
+    assert groups.agg(F.max("count")).first()[0] <= 80
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_components(docs).count() == 0
