@@ -4,7 +4,8 @@ A line ends at a newline or at the end of a sentence, so a passage pasted into
 the middle of a paragraph is still found. Documents that share rare lines are
 paired with the earliest document holding them, the common lines of each pair
 are aligned with patience diff, and aligned blocks are cut from the later
-document. The earliest copy of every line always stays.
+document. Passages whose lines also stand scattered over other documents are
+found by hashes of whole runs of lines. The earliest copy of every line always stays.
 """
 
 from __future__ import annotations
@@ -47,24 +48,44 @@ def line_keys(lines: list[str]) -> list[int]:
     return keys
 
 
-def text_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, key, words) for every line of every document with an id."""
+def shortest_runs(lines: list[str], min_words: int) -> list[list[tuple[int, int, int]]]:
+    """For each line, the (hash, first line, last line) of runs of neighbouring lines that just reach ``min_words`` words.
+
+    A line has the shortest run that starts with it and the shortest that ends
+    with it, if there are any. Together they cover every line of every passage
+    of ``min_words`` words, and equal passages have equal runs.
+    """
+    bare = [line.strip() for line in lines]
+    ends = np.cumsum([0] + [len(line.split()) for line in bare])
+    data = b"".join(xxhash.xxh64_digest(line) for line in bare)
+    run_ends = np.searchsorted(ends, ends[:-1] + min_words).tolist()
+    run_starts = (np.searchsorted(ends, ends[1:] - min_words, side="right") - 1).tolist()
+    runs = []
+    for i in range(len(lines)):
+        spans = {(i, run_ends[i] - 1), (run_starts[i], i)}
+        runs.append([(xxhash.xxh64_intdigest(data[8 * a:8 * b + 8]) - (1 << 63), a, b) for a, b in sorted(spans) if a >= 0 and b < len(lines)])
+    return runs
+
+
+def text_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, line_no, key, words, runs) for every line of every document with an id; runs as in shortest_runs."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, counts, keys, words = [], [], [], []
+            ids, counts, keys, words, runs = [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
                 lines = split_lines(text)
                 ids.append(doc_id)
                 counts.append(len(lines))
                 keys += line_keys(lines)
                 words += [line.count(" ") + 1 for line in lines]
+                runs += shortest_runs(lines, min_words)
             yield pd.DataFrame({"doc_id": np.repeat(np.array(ids, np.int64), counts),
                                 "line_no": np.concatenate([np.arange(n) for n in counts] or [[]]).astype(np.int32),
-                                "key": np.array(keys, np.int64), "words": np.array(words, np.int32)})
+                                "key": np.array(keys, np.int64), "words": np.array(words, np.int32), "runs": pd.Series(runs, dtype=object)})
 
     rows = with_workers(docs).where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return rows.mapInPandas(run, "doc_id long, line_no int, key long, words int")
+    return rows.mapInPandas(run, "doc_id long, line_no int, key long, words int, runs array<struct<run:long,since:int,until:int>>")
 
 
 def patience(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -109,15 +130,24 @@ def common_blocks(pairs: list[tuple[int, int]], words: dict[int, int], min_words
     return cut
 
 
+def held_runs(lines: DataFrame) -> DataFrame:
+    """(doc_id, cut): the line numbers of each run of lines that an earlier document holds too."""
+    runs = lines.select("doc_id", F.inline("runs"))
+    holders = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    return runs.join(holders, "run").where("first_id < doc_id").select("doc_id", F.sequence("since", "until").alias("cut"))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 20, reach: int = 3) -> DataFrame:
     """(doc_id, cut): line numbers to remove from every document that repeats passages of an earlier one.
 
     Each repeated line proposes two partners: the earliest document holding it
     and the earliest document holding the rarest line within ``reach`` lines.
     So a document has at most two alignment rows per line, however many
-    documents share its lines.
+    documents share its lines. Runs of lines that any earlier document holds are
+    cut as well, whoever the partners are.
     """
-    lines = stored(text_lines(docs), "lines")
+    every = stored(text_lines(docs, min_words), "lines")
+    lines = every.drop("runs")
     shared = lines.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id")).where("copies > 1")
     repeated = lines.join(shared, "key")
     around = Window.partitionBy("doc_id").orderBy("line_no").rangeBetween(-reach, reach)
@@ -139,7 +169,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 20, reach: int = 3) -> Data
         return pd.Series(found)
 
     columns = [F.col("m")[c] for c in ("partner", "line_no", "other_no", "words")]
-    return with_workers(matched).select("doc_id", cut_lines(*columns).alias("cut")).where("size(cut) > 0")
+    aligned = with_workers(matched).select("doc_id", cut_lines(*columns).alias("cut")).where("size(cut) > 0")
+    return aligned.unionByName(held_runs(every)).groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("cut")))).alias("cut"))
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
