@@ -10,7 +10,7 @@ Everything here is Spark SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from evcharge.llm.common import stored, without_ids
 
@@ -69,12 +69,39 @@ def benchmark_windows(items: DataFrame, window: int, least_words: int) -> DataFr
         F.xxhash64("part").alias("h"), "item_id", "item_words", "at", "length", slots.alias("slots"))
 
 
-def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 12, least_words: int = 5, min_cover: float = 0.5) -> DataFrame:
+def _one_to_one(pairs: Column) -> Column:
+    """Whether no value of either side stands in two of the distinct pairs (a, b)."""
+    values = lambda side: F.size(F.array_distinct(F.transform(pairs, lambda p: p[side])))
+    return (values("a") == F.size(pairs)) & (values("b") == F.size(pairs))
+
+
+def _joined_parts(parts: Column) -> Column:
+    """(words, pairs) of all parts together, largest first; a part whose values contradict those before it is left out."""
+    def add(done: Column, part: Column) -> Column:
+        pairs = F.array_union(done["pairs"], part["pairs"])
+        return F.when(_one_to_one(pairs), F.struct(F.array_union(done["words"], part["words"]).alias("words"), pairs.alias("pairs"))).otherwise(done)
+
+    none = F.struct(F.array().cast("array<int>").alias("words"), F.array().cast("array<struct<a:string,b:string>>").alias("pairs"))
+    return F.aggregate(parts, none, add)
+
+
+def _has_run(places: Column, length: int) -> Column:
+    """Whether ``length`` neighbouring numbers stand in an ascending array of distinct numbers."""
+    last = F.size(places) - length
+    ends = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.get(places, i + length - 1) - F.get(places, i))
+    return (last >= 0) & F.exists(ends, lambda d: d == length - 1)
+
+
+def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 12, least_words: int = 5, min_cover: float = 0.5,
+                           verbatim_words: int = 20) -> DataFrame:
     """(doc_id, item_id, covered, changed) for every benchmark item found in a document.
 
-    ``items`` holds (item_id, text). An item is found where windows at one
-    alignment cover at least ``min_cover`` of its words and its slot values map
-    one to one to the document's. covered is that share, changed says whether a
+    ``items`` holds (item_id, text). An item is found where windows cover at least
+    ``min_cover`` of its words and its slot values map one to one to the
+    document's. Words put in or left out shift the rest of a copy, so windows at
+    all shifts that lie within an item's length of each other count together. A
+    run of ``verbatim_words`` unchanged words is enough in an item of any length.
+    covered is the share of words found, changed says whether a
     slot holds another value than in the benchmark. Null or empty texts match
     nothing, items under ``least_words`` words are too short to identify, rows
     with a null doc_id are not reported, and repeated rows are reported once.
@@ -95,15 +122,24 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 12,
     # Only documents that match a window with slots are read again, for the values in them.
     filled = stored(hit.where(F.size("slots") > 0).groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift", "place", "slots")).alias("asked")), "benchmark-slots")
     filled = texts.join(filled, "doc_id").select("doc_id", slot_words(F.col("text")).alias("s"), F.explode("asked").alias("w"))
-    pairs = F.transform("w.slots", lambda x: F.struct(x["value"].alias("a"), F.get("s", F.col("w.place") + x["i"]).alias("b")))
-    filled = filled.select("doc_id", "w.item_id", "w.shift", pairs.alias("pairs")).groupBy("doc_id", "item_id", "shift").agg(
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    same = same.join(filled, ["doc_id", "item_id", "shift"], "left").withColumn("pairs", F.coalesce("pairs", F.array().cast("array<struct<a:string,b:string>>")))
-    values = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    one_to_one = (values("a") == F.size("pairs")) & (values("b") == F.size("pairs"))
-    covered = F.size("words") / F.col("item_words")
-    changed = F.exists("pairs", lambda p: p["a"] != p["b"])
-    kept = same.where(one_to_one & (covered >= min_cover)).select("doc_id", "item_id", covered.alias("covered"), changed.alias("changed"))
+    pairs = F.transform("w.slots", lambda x: F.struct(x["value"].alias("a"), F.get("s", F.col("w.place") + x["i"]).alias("b"), (F.col("w.place") - F.col("w.shift") + x["i"]).alias("at")))
+    filled = filled.select("doc_id", "w.item_id", "w.shift", pairs.alias("slots")).groupBy("doc_id", "item_id", "shift").agg(
+        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    same = same.join(filled, ["doc_id", "item_id", "shift"], "left").withColumn("slots", F.coalesce("slots", F.array().cast("array<struct<a:string,b:string,at:int>>")))
+    same = same.withColumn("pairs", F.array_distinct(F.transform("slots", lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b")))))
+    other = F.transform(F.filter("slots", lambda p: ~p["a"].eqNullSafe(p["b"])), lambda p: p["at"])
+    same = same.withColumn("verbatim", F.sort_array(F.array_except("words", other)))
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(in_order) > F.col("item_words"), F.lit(False))
+    near = same.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(in_order))
+    near = near.groupBy("doc_id", "item_id", "item_words", "copy").agg(
+        F.sort_array(F.collect_list(F.struct(F.size("words").alias("n"), "words", "pairs")), asc=False).alias("parts"),
+        F.max(F.when(_has_run(F.col("verbatim"), verbatim_words), F.size("verbatim"))).alias("run"))
+    near = near.withColumn("all", _joined_parts(F.col("parts")))
+    share = F.size("all.words") / F.col("item_words")
+    changed = (share >= min_cover) & F.exists("all.pairs", lambda p: p["a"] != p["b"])
+    covered = F.greatest(share, F.col("run") / F.col("item_words"))
+    kept = near.where((share >= min_cover) | F.col("run").isNotNull()).select("doc_id", "item_id", covered.alias("covered"), changed.alias("changed"))
     return kept.groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.min("changed").alias("changed"))
 
 
