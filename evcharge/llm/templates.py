@@ -28,15 +28,15 @@ def slot_words(text: Column) -> Column:
     return _words(apart)
 
 
-def template_words(text: Column) -> Column:
+def template_words(text: Column, names: bool = True) -> Column:
     """The text's words with placeholders for numbers, units behind numbers, and names.
 
-    A name is a capitalised word inside a sentence; words all in capitals are none, so a shouted copy still matches.
+    A name is a capitalised word inside a sentence; words all in capitals are none.
+    Without ``names`` they stay plain lower-case words, as copies in small letters or capitals have them.
     """
     out = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
     out = F.regexp_replace(out, rf"(?<=0)(\s?)(?i:{UNITS})(?!\p{{L}})", f" {UNIT}")
-    out = F.regexp_replace(out, r"\p{Lu}(?<=[\p{Ll}\d,;] .)\p{Ll}\p{L}*", NAME)
-    return _words(out)
+    return _words(F.regexp_replace(out, r"\p{Lu}(?<=[\p{Ll}\d,;] .)\p{Ll}\p{L}*", NAME) if names else out)
 
 
 def _words(text: Column) -> Column:
@@ -51,22 +51,34 @@ def _windows(words: str, length: int) -> Column:
 
 
 def benchmark_windows(items: DataFrame, window: int, least_words: int) -> DataFrame:
-    """Template windows of every benchmark item: (h, item_id, item_words, at, length, slots).
+    """Template windows of every benchmark item: (h, exact, item_id, item_words, at, length, slots).
 
-    An item shorter than ``window`` is one window of its own length. Windows in
-    which placeholders are the majority say nothing about an item and are left out.
+    An item shorter than ``window`` is one window of its own length. Each window
+    is hashed with its names as placeholders, with them as plain words, and as it
+    reads behind another word, where a capital at its start makes a name. Windows
+    in which placeholders are the majority say nothing about an item; they are
+    hashed with the values themselves (exact), so only equal values match.
     """
+    text = F.trim("text")
     item = items.where("text is not null").select(
-        F.col("item_id").cast("long").alias("item_id"), template_words(F.col("text")).alias("t"), slot_words(F.col("text")).alias("s"))
+        F.col("item_id").cast("long").alias("item_id"), template_words(text).alias("t"), template_words(text, names=False).alias("p"),
+        template_words(F.concat(F.lit("x "), text)).alias("behind"), slot_words(text).alias("s"))
     item = item.withColumn("item_words", F.size("t")).where(F.col("item_words") >= least_words)
+    item = item.withColumn("behind", F.slice("behind", F.lit(2), F.col("item_words")))
     item = item.withColumn("length", F.least("item_words", F.lit(window)))
     item = item.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("length"))))
-    item = item.withColumn("part", F.slice("t", F.col("at") + 1, F.col("length")))
+    part = lambda words: F.slice(words, F.col("at") + 1, F.col("length"))
     is_slot = lambda w: w.isin(NUMBER, NAME, UNIT)
-    places = F.filter(F.transform("part", lambda w, i: F.when(is_slot(w), i)), lambda i: i.isNotNull())
+    places = F.filter(F.transform(part("behind"), lambda w, i: F.when(is_slot(w), i)), lambda i: i.isNotNull())
     slots = F.transform(places, lambda i: F.struct(i.alias("i"), F.get("s", F.col("at") + i).alias("value")))
-    return item.where(2 * F.size(places) <= F.col("length")).select(
-        F.xxhash64("part").alias("h"), "item_id", "item_words", "at", "length", slots.alias("slots"))
+
+    def hashed(words: str) -> Column:
+        exact = 2 * F.size(F.filter(part(words), is_slot)) > F.col("length")
+        return F.struct(F.when(exact, F.xxhash64(part("s"))).otherwise(F.xxhash64(part(words))).alias("h"), exact.alias("exact"))
+
+    ways = F.array_distinct(F.array(hashed("t"), hashed("p"), hashed("behind")))
+    item = item.withColumn("slots", slots).withColumn("ways", ways)
+    return item.select("item_id", "item_words", "at", "length", "slots", F.inline("ways"))
 
 
 def _one_to_one(pairs: Column) -> Column:
@@ -107,14 +119,20 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 12,
     with a null doc_id are not reported, and repeated rows are reported once.
     """
     known = stored(benchmark_windows(items, window, least_words), "benchmark-windows")
-    size = known.agg(F.count("*"), F.collect_set("length")).first()
+    size = known.agg(F.count("*"), F.collect_set("length"), F.collect_set(F.when(F.col("exact"), F.col("length")))).first()
     lengths = sorted(size[1]) or [window]  # at most ``window`` numbers
     known = F.broadcast(known) if size[0] <= MOST_SENT_ROWS else known
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = texts.select("doc_id", template_words(F.col("text")).alias("t"))
+    words = texts.select("doc_id", template_words(F.col("text")).alias("t"), template_words(F.col("text"), names=False).alias("p"), slot_words(F.col("text")).alias("s"))
+    none = F.array().cast("array<bigint>")
     found = None
     for length in lengths:
-        placed = words.select("doc_id", F.posexplode(_windows("t", length)).alias("place", "h")).join(known.where(F.col("length") == length), "h")
+        ways = [_windows("t", length), F.when(F.col("p") != F.col("t"), _windows("p", length)).otherwise(none)]
+        if length in size[2]:
+            ways.append(_windows("s", length))
+        # The ways of reading a text have equally many windows, one way after the other.
+        windows = words.select("doc_id", F.posexplode(F.concat(*ways)).alias("place", "h"), (F.size("t") - length + 1).alias("count"))
+        placed = windows.join(known.where(F.col("length") == length).drop("exact"), "h").withColumn("place", F.col("place") % F.col("count")).drop("count")
         found = placed if found is None else found.unionByName(placed)
     hit = stored(found.withColumn("shift", F.col("place") - F.col("at")).drop("h"), "benchmark-hits")
     same = hit.groupBy("doc_id", "item_id", "item_words", "shift").agg(
