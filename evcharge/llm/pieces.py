@@ -9,6 +9,7 @@ the space mark where it stands in the text itself.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 from evcharge.llm.common import whole_text, with_workers
 
 SPACE = "▁"
+CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 CACHED_CHUNKS = 1 << 18
 
 
@@ -41,10 +43,10 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
 
 class PieceCoder(dict):
-    """Encodes and decodes texts; remembers the ids of chunks (a word with its space mark).
+    """Encodes and decodes texts; remembers the ids of chunks (a word with all space marks before it).
 
-    No usable piece reaches over a space or a newline, so the best segmentation
-    of a text is that of its chunks.
+    Pieces may hold a run of spaces, but no usable piece has a space behind another
+    character or a newline, so the best segmentation of a text is that of its chunks.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -55,7 +57,7 @@ class PieceCoder(dict):
         for i in range(256):
             self.raw[self.first + i] = bytes([i])
         for i, (piece, score) in enumerate(zip(vocabulary.pieces, vocabulary.scores)):
-            if i >= self.first + 256 and SPACE not in piece[1:] and "\n" not in piece:
+            if i >= self.first + 256 and SPACE not in piece.lstrip(SPACE) and "\n" not in piece:
                 self.automaton.add_word(piece, (i, len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(vocabulary.scores[i] for i, _, _ in self.automaton.values()) - 10
@@ -101,7 +103,7 @@ class PieceCoder(dict):
         for i, part in enumerate(text.split(SPACE)):
             if i:
                 ids += self._bytes(SPACE)
-            for chunk in ((SPACE if i == 0 else "") + part.replace(" ", " " + SPACE)).split(" "):
+            for chunk in CHUNK.findall((SPACE if i == 0 else "") + part.replace(" ", SPACE)):
                 ids += self[chunk]
         return ids
 
