@@ -22,12 +22,26 @@ from evcharge.llm.gru import Weights, new_weights, project, train, window_logits
 
 STEPS, STRIDE, HIDDEN = 32, 16, 8
 MARKS = ".,;:!?\"'()[]*#$%&|-"
-GRAM_BITS, LONGEST = 18, 40
+# Longer words are read in pieces that share OVERLAP characters, so every n-gram is whole in one of them.
+GRAM_BITS, LONGEST, OVERLAP = 18, 40, 4
 CACHED_WORDS = 1 << 18
 WINDOWS_AT_ONCE = 1024
 TEXTS_AT_ONCE = 256
 
 
+def text_words(text: str) -> list[str]:
+    """The text's lower-case words; those over LONGEST characters, as in scripts without spaces, in overlapping pieces."""
+    words = text.lower().split()
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    found = []
+    for word in words:
+        if len(word) > LONGEST:
+            word = word.strip(MARKS)
+        found += [word[i:i + LONGEST] for i in range(0, max(1, len(word) - OVERLAP), LONGEST - OVERLAP)]
+    return found
+
+
 def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets of all byte n-grams (3 to 5, word edges marked) and the word each belongs to."""
     data = np.frombuffer("\0".join(f"^{w}$" for w in words).encode("utf-8"), np.uint8)
@@ -76,7 +90,7 @@ class WordInputs(dict):
     def table(self) -> np.ndarray:
         """Inputs of all words asked for so far."""
         if self.new:
-            words = [w.strip(MARKS)[:LONGEST] for w in self.new]
+            words = [w.strip(MARKS) for w in self.new]
             known = [self.model.words.get(w) for w in words]
             buckets, owner = _grams(words)
             scores = self.model.grams[buckets]
@@ -94,7 +108,7 @@ def text_windows(texts: list[str], inputs: WordInputs) -> tuple[np.ndarray, np.n
     rows: list[np.ndarray] = []
     counts = []
     for text in texts:
-        words = np.fromiter(map(inputs.__getitem__, text.lower().split()), np.int64)
+        words = np.fromiter(map(inputs.__getitem__, text_words(text)), np.int64)
         windows = max(1, -(-(len(words) - STRIDE) // STRIDE))
         rows.append(np.pad(words, (0, (windows + 1) * STRIDE - len(words))).reshape(-1, STRIDE))
         counts.append(windows)
@@ -121,7 +135,7 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 3, epochs: i
     words = {0: Counter(), 1: Counter()}
     grams = np.zeros((2, 1 << GRAM_BITS), np.int64)
     for text, label in zip(texts, labels):
-        found = sorted({w.strip(MARKS)[:LONGEST] for w in text.lower().split()} - {""})
+        found = sorted({w.strip(MARKS) for w in text_words(text)} - {""})
         if found:
             words[label].update(found)
             grams[label, np.unique(_grams(found)[0])] += 1

@@ -77,6 +77,20 @@ def test_gradients_match_differences():
             assert abs((ends[0] - ends[1]) / 2e-5 - g[k][i]) < 1e-7
 
 
+def test_all_of_a_text_without_spaces_is_read():
+    model = toxicity.ToxicityModel(grams=np.random.default_rng(1).uniform(0, 1, 1 << toxicity.GRAM_BITS).astype(np.float32))
+
+    def read(text):
+        inputs = toxicity.WordInputs(model)
+        windows, _ = toxicity.text_windows([text], inputs)
+        return inputs.table()[windows[0]].tolist()
+
+    start = "これは長い文" * 10
+    assert read(start + "ばか") != read(start + "やあ")
+    pieces = toxicity.text_words(start + "abcdefg")
+    assert all(any((start + "abcdefg")[i:i + 5] in p for p in pieces) for i in range(len(start) + 3))
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     clean = [f"word{i}" for i in range(300)]
