@@ -73,13 +73,13 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10,
     Both frames hold (id, v), v an array of whole numbers; only vectors of the
     query's length are compared. Ties go to the smaller id, rank starts at 1,
     and a query with fewer candidates gets all. An empty side gives no rows;
-    a repeated candidate row counts each time it occurs.
+    a repeated candidate row counts each time it occurs, a repeated query row once.
     """
     spark = queries.sparkSession
     parts = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with_workers(queries)
     right = _packed(candidates, "c").withColumn("part", F.pmod(F.xxhash64("c_ids"), F.lit(parts)))
-    left = _packed(queries.coalesce(max(1, parts // 8)), "q").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
+    left = _packed(queries.distinct().coalesce(max(1, parts // 8)), "q").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -27,6 +27,13 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k_inner_products(ready.limit(0), ready, 3).count() == 0
 
 
+def test_repeated_query_rows_count_once(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "id long, v array<long>")
+    asked = rows.where("id = 3")
+    got = vector_search.top_k_inner_products(asked.unionByName(asked), rows, 10, groups=2).orderBy("rank").collect()
+    assert [r["id"] for r in got] == list(range(29, 19, -1))
+
+
 def test_documents_reach_over_blocks_and_files(spark, tmp_path):
     rng = random.Random(4)
     docs = [[rng.randrange(1, 60000) for _ in range(rng.choice([0, 1, 3, 40, 900]))] for _ in range(60)]
