@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from evcharge.llm import ngram_lm, pieces, secret_scan, simhash, templates, toxicity, vector_search
+from evcharge.llm import ngram_lm, pieces, secret_scan, simhash, templates, toxicity, vector_search, whitening
 from evcharge.llm.line_dedup import without_repeated_passages
 from evcharge.sources.tables import read_table
 
@@ -55,3 +55,11 @@ def top_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = vector_search.quantised(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 1024)
     found = vector_search.top_k_inner_products(vectors.where("id % 100 = 0"), vectors, 10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whitened_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest principal components, each scaled to variance 1."""
+    vectors = vector_search.quantised(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 64)
+    # Entries are kept positive, as whole numbers around one million.
+    rows = vectors.select("id", F.transform("v", lambda x: x + 1_000_000).alias("x"))
+    return whitening.whiten_vectors(rows, components=16).withColumnRenamed("id", "vec_id")
