@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from evcharge.llm import ngram_lm, pieces, secret_scan, simhash, templates, toxicity, vector_search, whitening
+from evcharge.llm import ngram_lm, pieces, secret_scan, simhash, templates, token_alignment, toxicity, vector_search, whitening
 from evcharge.llm.line_dedup import without_repeated_passages
 from evcharge.sources.tables import read_table
 
@@ -63,3 +63,8 @@ def whitened_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Entries are kept positive, as whole numbers around one million.
     rows = vectors.select("id", F.transform("v", lambda x: x + 1_000_000).alias("x"))
     return whitening.whiten_vectors(rows, components=16).withColumnRenamed("id", "vec_id")
+
+
+def aligned_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), token_alignment.load_tokenizers())
