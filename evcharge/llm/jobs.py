@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from evcharge.llm import ngram_lm, pieces, secret_scan, simhash, templates, token_alignment, toxicity, vector_search, whitening
+from evcharge.llm import ngram_lm, pieces, run_index, secret_scan, simhash, templates, token_alignment, toxicity, vector_search, whitening
 from evcharge.llm.line_dedup import without_repeated_passages
 from evcharge.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def whitened_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers line up in every document."""
     return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), token_alignment.load_tokenizers())
+
+
+def long_repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
+    return run_index.repeat_digest(run_index.without_long_repeats(read_table(spark, tables_dir, "documents"), min_bytes=50))
