@@ -8,7 +8,7 @@ matched pairs. A bare inequality join would plan as a nested loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evcharge.functions.scoring import congestion_level
@@ -91,6 +91,39 @@ def station_capacity(sessions: DataFrame, live_cap: int = 10) -> DataFrame:
     )
 
 
+def capacity_from_concurrency(sessions: DataFrame) -> DataFrame:
+    """Chargers per station from the most sessions plugged in at once: (station_id, peak_sessions, peak_time, capacity).
+
+    Copies and corrected rows of a session count once, as the union of their
+    stays; a vehicle that leaves as another arrives does not overlap it. A
+    station whose rows all end at or before their start has a peak of 0.
+    Starts and ends are swept hour by hour, each hour beginning with the count
+    carried into it, so one busy station is spread over many tasks.
+    """
+    rows = sessions.filter(F.col("station_id").isNotNull() & F.col("connection_time").isNotNull() & F.col("disconnect_time").isNotNull())
+    stays = rows.filter("disconnect_time > connection_time").select("station_id", "session_id", "connection_time", "disconnect_time").distinct()
+    own = Window.partitionBy("station_id", "session_id").orderBy("connection_time", "disconnect_time")
+    until = F.max("disconnect_time").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce((F.col("connection_time") > until).cast("int"), F.lit(1))
+    merged = (stays.withColumn("apart", apart).withColumn("part", F.sum("apart").over(own))
+              .groupBy("station_id", "session_id", "part")
+              .agg(F.min("connection_time").alias("since"), F.max("disconnect_time").alias("until")))
+    events = merged.select("station_id", F.explode(F.array(
+        F.struct(F.col("since").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("e")).select("station_id", "e.*").withColumn("hour", epoch_hour(F.col("at")))
+    earlier = Window.partitionBy("station_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("station_id", "hour").agg(F.sum("change").alias("change")).select(
+        "station_id", "hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried"))
+    # Ends sort before starts at the same instant.
+    within = Window.partitionBy("station_id", "hour").orderBy("at", "change").rowsBetween(Window.unboundedPreceding, 0)
+    load = events.withColumn("load", F.sum("change").over(within)).join(carried, ["station_id", "hour"]).select(
+        "station_id", "at", (F.col("load") + F.col("carried")).alias("load"))
+    peaks = load.groupBy("station_id").agg(F.max("load").alias("peak"), F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_time"))
+    peak = F.coalesce(F.col("peak"), F.lit(0)).cast("long")
+    return rows.select("station_id").distinct().join(peaks, "station_id", "left").select(
+        "station_id", peak.alias("peak_sessions"), "peak_time", F.greatest(peak, F.lit(2)).cast("int").alias("capacity"))
+
+
 def _hour_buckets(sessions: DataFrame) -> DataFrame:
     """Sessions with disconnect > connection, one row per epoch hour they overlap."""
     first = epoch_hour(F.col("connection_time"))

@@ -122,3 +122,9 @@ def clean_sessions_congestion_job(spark: SparkSession, tables_dir: str) -> DataF
     """Sessions fit for congestion modelling."""
     (sessions,) = tables(spark, tables_dir, "charge_sessions")
     return cleaning.clean_sessions_congestion(sessions)
+
+
+def capacity_from_concurrency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chargers per station from the most sessions plugged in at once."""
+    (sessions,) = tables(spark, tables_dir, "charge_sessions")
+    return occupancy.capacity_from_concurrency(sessions)

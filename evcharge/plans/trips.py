@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evcharge.operators import congestion, occupancy, spatial, trips, vehicles
+from evcharge.operators.charging_plan import fewest_charging_stops
 from evcharge.plans.common import AS_OF, as_of_col, tables
 from evcharge.session import reuse
 from evcharge.sources.stations import loaded_stations
@@ -17,9 +18,11 @@ def resolve_trip_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.resolve_places(t, places)
 
 
-def _resolved(spark, tables_dir):
+def _resolved(spark, tables_dir, stored=False):
+    """Trips and their resolved ends; ``stored`` resolves them once for jobs that read the ends several times."""
     t, places = tables(spark, tables_dir, "trip_requests", "place_names")
-    return t, trips.resolve_places(t, places)
+    resolved = trips.resolve_places(t, places)
+    return t, reuse(resolved) if stored else resolved
 
 
 def _active(spark, tables_dir):
@@ -54,7 +57,7 @@ def trip_box_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _along(spark, tables_dir):
-    t, resolved = _resolved(spark, tables_dir)
+    t, resolved = _resolved(spark, tables_dir, stored=True)
     raw, active = _active(spark, tables_dir)
     (routes,) = tables(spark, tables_dir, "road_routes")
     return t, raw, routes, trips.stations_along_routes(resolved, routes, active)
@@ -115,8 +118,7 @@ def plan_trips_job(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
     with status 'unresolved'; a resolved trip without stations along its route
     is one row with status 'no_stations'.
     """
-    t, resolved = _resolved(spark, tables_dir)
-    resolved = reuse(resolved)
+    t, resolved = _resolved(spark, tables_dir, stored=True)
     raw, active = _active(spark, tables_dir)
     (routes,) = tables(spark, tables_dir, "road_routes")
     along = trips.stations_along_routes(resolved, routes, active)
@@ -135,3 +137,13 @@ def plan_trips_job(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
         "trip_id", status.alias("status"), "route_source", "drive_minutes", "rank", "id", "station_name",
         "latitude", "longitude", "km_to_station", "reachable_km", "reachable", "congestion_pct", "wait_minutes",
         "level", "optimization_score", "sort_mode")
+
+
+def fewest_charging_stops_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest charging stops that bring each trip's vehicle to its destination, by the shortest way."""
+    t, resolved = _resolved(spark, tables_dir, stored=True)
+    _, active = _active(spark, tables_dir)
+    (routes,) = tables(spark, tables_dir, "road_routes")
+    along = trips.stations_along_routes(resolved, routes, active)
+    ranges = vehicles.trip_vehicle_range(t, _catalogue(spark, tables_dir))
+    return fewest_charging_stops(resolved, along, active, t, ranges)
