@@ -5,10 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evcharge.functions.timecols import timestamp_literal
 from evcharge.operators import congestion, occupancy
 from evcharge.plans.common import tables
 from evcharge.session import new_work_path, use_utc
 from evcharge.streaming.live_state import latest_lists, run_live_state, station_occupancy
+from evcharge.streaming.occupancy_history import occupancy_history, plugged_in_at, run_occupancy_history
+
+
+# The live feed begins here and covers two weeks.
+FEED_START = "2024-12-18 00:00:00"
+FEED_HOURS = 336
+
+
+def event_stream(spark: SparkSession, feed_path: str) -> DataFrame:
+    """The events at ``feed_path`` as a stream."""
+    schema = spark.read.parquet(feed_path).schema
+    # A file stream source lists a folder or a glob; braces make a glob of this one name.
+    folder, _, name = feed_path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(schema).parquet(feed_path if "*" in feed_path else f"{folder}/{{{name}}}")
 
 
 def live_state_from_feed(spark: SparkSession, feed_path: str, capacity: DataFrame,
@@ -21,12 +36,7 @@ def live_state_from_feed(spark: SparkSession, feed_path: str, capacity: DataFram
     """
     use_utc(spark)
     work = work or new_work_path(spark, "live_state")
-    schema = spark.read.parquet(feed_path).schema
-    # A file stream source lists a folder or a glob; braces make a glob of this one name.
-    folder, _, name = feed_path.rstrip("/").rpartition("/")
-    source = feed_path if "*" in feed_path else f"{folder}/{{{name}}}"
-    events = spark.readStream.schema(schema).parquet(source)
-    run_live_state(spark, events, f"{work}/lists", f"{work}/checkpoint")
+    run_live_state(spark, event_stream(spark, feed_path), f"{work}/lists", f"{work}/checkpoint")
     lists = latest_lists(spark.read.parquet(f"{work}/lists"))
     now = lists.select(F.max("max_event_time")).scalar()
     return station_occupancy(lists, capacity, now)
@@ -58,3 +68,15 @@ def enrich_live_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = live.withColumn("source", F.lit("live")).unionByName(fallback)
     outlook = pred.select("station_id", "outlook")
     return state.join(outlook, "station_id", "left")
+
+
+def live_occupancy_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station's occupancy in each hour of the live feed, vehicles plugged in before it included.
+
+    The stream starts from the stored sessions that cover the feed's first hour.
+    """
+    (sessions,) = tables(spark, tables_dir, "charge_sessions")
+    start, work = timestamp_literal(FEED_START), new_work_path(spark, "occupancy_history")
+    events = event_stream(spark, f"{tables_dir.rstrip('/')}/session_feed.parquet")
+    run_occupancy_history(spark, events, plugged_in_at(sessions, start), start, FEED_HOURS, work)
+    return occupancy_history(spark.read.parquet(f"{work}/changes"), occupancy.station_capacity(sessions), start, FEED_HOURS)

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from evcharge.functions.timecols import timestamp_literal
 from evcharge.operators import occupancy
+from evcharge.plans import live
 from evcharge.streaming.live_state import (
     latest_lists,
     live_station_state_batch,
     run_live_state,
     station_occupancy,
 )
+from evcharge.streaming.occupancy_history import occupancy_history, plugged_in_at, run_occupancy_history
 
 
 def write_chunks(src: str, dest: str, first: int, last: int, n_chunks: int) -> None:
@@ -81,6 +85,30 @@ def test_stream_on_odd_tables(spark, folder, tmp_path):
     assert rows(got) == rows(want)
 
 
+def test_occupancy_history_survives_shuffled_events_and_a_restart(spark, sf0001, tmp_path):
+    """The whole feed in one batch gives the same history as shuffled files, each doubled, with a stop between."""
+    start = timestamp_literal(live.FEED_START)
+    sessions = spark.read.parquet(os.path.join(sf0001, "charge_sessions.parquet"))
+    capacity, initial = occupancy.station_capacity(sessions), plugged_in_at(sessions, start)
+    feed = pq.read_table(os.path.join(sf0001, "session_feed.parquet"))
+    order = np.random.default_rng(4).permutation(np.repeat(np.arange(feed.num_rows), 2))
+    shuffled = str(tmp_path / "shuffled.parquet")
+    pq.write_table(feed.take(order), shuffled)
+    schema = spark.read.parquet(shuffled).schema
+    found = {}
+    for name, path, cuts in (("whole", os.path.join(sf0001, "session_feed.parquet"), [(0, 1)]), ("cut", shuffled, [(0, 2), (2, 5), (5, 5)])):
+        source = tmp_path / name
+        source.mkdir()
+        for first, last in cuts:
+            write_chunks(path, str(source), first, last, cuts[-1][1])
+            events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(source))
+            run_occupancy_history(spark, events, initial, start, 336, str(tmp_path / f"{name}-work"))
+        changes = spark.read.parquet(str(tmp_path / f"{name}-work" / "changes"))
+        found[name] = rows(occupancy_history(changes, capacity, start, 336))
+    assert changes.filter("change < 0").count() > 0  # later events did correct hours written before
+    assert found["cut"] == found["whole"]
+
+
 class StationState:
     """A stand-in for the stream's group state with a watermark the test moves."""
 
