@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from evcharge.functions.rounding import round_half_even
 from evcharge.functions.timecols import hour_of_day
-from evcharge.models import arima, classifier, clustering, energy, session_energy
+from evcharge.models import arima, classifier, clustering, energy, seasonal, session_energy
 from evcharge.operators import cleaning, congestion, demand, evaluation, occupancy, series
 from evcharge.plans.common import AS_OF, as_of_col, tables
 from evcharge.session import checkpoint_root, new_work_path, reuse
@@ -267,3 +267,12 @@ def hybrid_forecast_job(spark: SparkSession, tables_dir: str, target: str | None
     metrics.write.mode("append").partitionBy("run_id").parquet(f"{store}_metrics")
     energy_rows.unpersist()
     return latest_forecast(spark, store)
+
+
+def seasonal_arrival_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly arrivals of the network and of every station, forecast with the seasonal order chosen for each."""
+    clean = reuse(cleaning.clean_sessions_forecast(_sessions(spark, tables_dir)))
+    stations = demand.hourly_demand_by_station(clean).select(F.lit("station").alias("scope"), "station_id", "hour_ts", F.col("n_sessions").alias("arrivals"))
+    network = demand.hourly_network_demand(clean).select(F.lit("network").alias("scope"), F.lit("").alias("station_id"), "hour_ts", F.col("session_count").alias("arrivals"))
+    found = seasonal.seasonal_forecasts(stations.unionByName(network), ["scope", "station_id"], "arrivals")
+    return found.select("scope", "station_id", "kind", "step", "hour_ts", "forecast", "model")
