@@ -10,6 +10,8 @@ horizons, so one MLlib fit serves every step of the day-ahead forecast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from evcharge.functions.timecols import add_hours
 from evcharge.operators.demand import with_positions
+from evcharge.operators.evaluation import regression_metrics
 from evcharge.session import reuse
 
 ORIGIN_FEATURES = ["level", "mean24", "mean144", "temperature_c", "humidity_pct", "rain_mm"]
@@ -122,3 +125,48 @@ def forecast_energy(features: DataFrame, model_path: str, train: float = 0.8, ho
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_kwh"), F.lit(None).cast("double").alias("actual"))
     return test.select("kind", F.col("step").cast("int"), "hour_ts", "predicted_kwh",
                        F.col("actual").alias("actual_kwh")).unionByName(future.withColumnRenamed("actual", "actual_kwh"))
+
+
+BACKTEST_SCHEMA = ("fold int, hour_ts timestamp, actual_kwh double, predicted_kwh double, naive_kwh double, "
+                   "rmse double, mae double, mape double, naive_rmse double")
+
+
+def backtest_energy(features: DataFrame, folds: int = 3, horizon: int = 24, min_history: int = 168) -> DataFrame:
+    """The energy model's hour-ahead predictions on expanding folds, each with a fit of its own.
+
+    The hours that have ``min_history`` earlier ones are cut into ``folds`` + 1
+    equal blocks from the end; every fold tests one block and is fitted, scaling
+    included, on all hours before it. Each row also has the energy of the day
+    before as ``naive_kwh``, and the errors of its fold. Too few hours for the
+    folds give no rows.
+    """
+    features = reuse(features)
+    samples = features.count() - min_history
+    size = samples // (folds + 1)
+    if size < 1:
+        return features.sparkSession.createDataFrame([], BACKTEST_SCHEMA)
+    targets = with_positions(features, []).filter(F.col("position") >= min_history).select(
+        "hour_ts", (F.col("position") - min_history).alias("sample"), F.col("target").alias("label"), *TARGET_FEATURES)
+    rows = reuse(horizon_rows(features, targets, list(range(1, horizon + 1))))
+    parts = []
+    for fold in range(folds):
+        start = samples - (folds - fold) * size
+        model = energy_pipeline().fit(rows.filter(F.col("sample") < start))
+        tested = rows.filter((F.col("horizon") == 1) & F.col("sample").between(start, start + size - 1))
+        parts.append(model.transform(tested).select(
+            F.lit(fold).alias("fold"), "hour_ts", F.col("label").alias("actual"),
+            F.greatest(F.nanvl("prediction", F.lit(0.0)), F.lit(0.0)).alias("predicted"), F.col("y_lag24").alias("naive")))
+    tested = reuse(reduce(DataFrame.unionByName, parts))
+    errors = regression_metrics(tested, ["fold"], decimals=None).select("fold", "rmse", "mae", "mape")
+    naive = regression_metrics(tested.withColumn("predicted", F.col("naive")), ["fold"], decimals=None).select(
+        "fold", F.col("rmse").alias("naive_rmse"))
+    return tested.join(errors, "fold").join(naive, "fold").select(
+        "fold", "hour_ts", F.col("actual").alias("actual_kwh"), F.col("predicted").alias("predicted_kwh"),
+        F.col("naive").alias("naive_kwh"), "rmse", "mae", "mape", "naive_rmse")
+
+
+def backtest_summary(tested: DataFrame) -> DataFrame:
+    """(metric, mean, spread) of the folds' rmse, mae and mape; spread is the population deviation."""
+    folds = tested.select("fold", "rmse", "mae", "mape").distinct()
+    each = folds.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("rmse", "mae", "mape")])).alias("e")).select("e.*")
+    return each.groupBy("metric").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("spread"))

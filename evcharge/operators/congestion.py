@@ -64,22 +64,31 @@ def predict_congestion(capacity: DataFrame, profile: DataFrame, target: Column,
     Everything comes from one join of capacity with the per-station profile
     lookup row; no shuffle beyond building the profile and the capacity.
     """
-    rows = _station_targets(capacity, profile, target)
+    return predicted_congestion(_station_targets(capacity, profile, target), outlook_hours, wait_minutes_per_session).select(
+        "station_id", "target_time", "expected_sessions", "capacity", "occupied", "available", "congestion_pct",
+        "level", "wait_minutes", "outlook")
+
+
+def request_congestion(requests: DataFrame, capacity: DataFrame, profile: DataFrame, unknown_capacity: int = 2) -> DataFrame:
+    """As predict_congestion, for each request's own station and time; unknown stations have ``unknown_capacity``."""
+    asked = requests.select("request_id", "station_id", F.coalesce("arrival_time", "requested_at").alias("target_time"))
+    rows = asked.join(capacity.select("station_id", "capacity"), "station_id", "left").join(
+        profile_lookup(profile), "station_id", "left").fillna({"capacity": unknown_capacity})
+    return predicted_congestion(rows)
+
+
+def predicted_congestion(rows: DataFrame, outlook_hours: int = 6, wait_minutes_per_session: int = 12) -> DataFrame:
+    """Add the prediction to rows of (capacity, target_time) with the station's profile lookup columns."""
     expected, _ = lookup_expected(hour_of_day(F.col("target_time")), weekday(F.col("target_time")))
     occupied = F.least(round_half_even(F.col("expected_sessions"), 0), F.col("capacity")).cast("int")
-    pred = rows.select(
-        "station_id", "target_time", expected.alias("expected_sessions"),
-        F.col("capacity").cast("int").alias("capacity"),
-        F.transform(_outlook_values(outlook_hours), _pct).alias("outlook"),
-    ).withColumn("occupied", occupied).withColumn(
+    return rows.withColumns({
+        "expected_sessions": expected, "capacity": F.col("capacity").cast("int"),
+        "outlook": F.transform(_outlook_values(outlook_hours), _pct),
+    }).drop("cells", "day_means").withColumn("occupied", occupied).withColumn(
         "available", (F.col("capacity") - F.col("occupied")).cast("int")).withColumn(
-        "congestion_pct", F.floor(F.col("occupied") / F.col("capacity") * 100.0).cast("int"))
-    return pred.select(
-        "station_id", "target_time", "expected_sessions", "capacity", "occupied", "available", "congestion_pct",
-        congestion_level(F.col("congestion_pct")).alias("level"),
-        queue_wait(F.col("occupied"), F.col("available"), wait_minutes_per_session).cast("int").alias("wait_minutes"),
-        "outlook",
-    )
+        "congestion_pct", F.floor(F.col("occupied") / F.col("capacity") * 100.0).cast("int")).withColumns({
+        "level": congestion_level(F.col("congestion_pct")),
+        "wait_minutes": queue_wait(F.col("occupied"), F.col("available"), wait_minutes_per_session).cast("int")})
 
 
 def network_outlook(outlook_rows: DataFrame, as_of: Column) -> DataFrame:
@@ -173,3 +182,22 @@ def congestion_features(hourly: DataFrame, labels: DataFrame) -> DataFrame:
         F.coalesce(F.avg(n).over(w.rowsBetween(-6, -1)), F.lit(0.0)).alias("roll_6"),
         "label",
     )
+
+
+def target_features(targets: DataFrame, clean: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Classifier features of each (station_id, target_time): calendar, the station's means and its counts.
+
+    ``clean`` are the sessions fit for congestion modelling and ``hourly`` their
+    station-hours. lag_1 and roll_6 are the sessions in the station's latest
+    hour, lag_24 its sessions that began in the target's hour of day. A station
+    without sessions takes 5 kWh, one hour's stay and no counts.
+    """
+    means = clean.groupBy("station_id").agg(*[F.avg(c).alias(f"avg_{n}") for c, n in (
+        ("kwh_delivered", "kwh"), ("stay_hours", "stay_hours"), ("idle_hours", "idle_hours"))])
+    latest = hourly.groupBy("station_id").agg(F.max_by("n_sessions", "hour_ts").cast("double").alias("lag_1"))
+    by_hour = clean.groupBy("station_id", hour_of_day(F.col("connection_time")).alias("hour")).agg(F.count(F.lit(1)).cast("double").alias("lag_24"))
+    found = targets.withColumn("hour", hour_of_day(F.col("target_time"))).join(means, "station_id", "left").join(
+        latest, "station_id", "left").join(by_hour, ["station_id", "hour"], "left")
+    return found.fillna({"avg_kwh": 5.0, "avg_stay_hours": 1.0, "avg_idle_hours": 0.0, "lag_1": 0.0, "lag_24": 0.0}).select(
+        *targets.columns, *calendar_cycles(F.col("target_time")), "avg_kwh", "avg_stay_hours", "avg_idle_hours", "lag_1", "lag_24",
+        F.col("lag_1").alias("roll_6"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evcharge.functions.rounding import round_half_even
-from evcharge.functions.timecols import hour_of_day
+from evcharge.functions.timecols import hour_floor
 from evcharge.models import arima, classifier, clustering, energy, seasonal, session_energy
 from evcharge.operators import cleaning, congestion, demand, evaluation, occupancy, series
 from evcharge.plans.common import AS_OF, as_of_col, tables
 from evcharge.session import checkpoint_root, new_work_path, reuse
 from evcharge.sources.forecasts import latest_forecast, next_run_id, save_forecast
+from evcharge.sources.tables import table_exists_with_rows
 
 
 def _sessions(spark, tables_dir):
@@ -94,7 +97,8 @@ def session_lookback_windows_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _naive(spark, tables_dir):
-    return evaluation.seasonal_naive(_network(spark, tables_dir))
+    """Actual and same-hour-yesterday energy; the hourly series is stored once, as evaluations read it many times."""
+    return reuse(evaluation.seasonal_naive(reuse(_network(spark, tables_dir))))
 
 
 def seasonal_naive_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def seasonal_naive_metrics_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def seasonal_naive_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-fold expanding backtest of the same-hour-yesterday forecast."""
-    network = _network(spark, tables_dir)
+    network = reuse(_network(spark, tables_dir))
     return evaluation.backtest(evaluation.seasonal_naive(network), series.expanding_folds(network))
 
 
@@ -120,7 +124,7 @@ def load_confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def load_classification_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 of the load classes, with overall scores."""
-    return evaluation.classification_report(load_confusion_matrix_job(spark, tables_dir))
+    return evaluation.classification_report(reuse(load_confusion_matrix_job(spark, tables_dir)))
 
 
 def forecast_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,35 +188,62 @@ def classify_congestion_job(spark: SparkSession, tables_dir: str, as_of: str = A
     nothing is fitted; without one a model is fitted on these tables first.
     """
     sessions, hourly, feats = _classifier_inputs(spark, tables_dir)
-    target = as_of_col(as_of, hours_ahead)
-    capacity = occupancy.station_capacity(sessions)
     clean = cleaning.clean_sessions_congestion(sessions).filter(F.col("station_id").isNotNull())
-    means = clean.groupBy("station_id").agg(F.avg("kwh_delivered").alias("avg_kwh"),
-                                            F.avg("stay_hours").alias("avg_stay_hours"),
-                                            F.avg("idle_hours").alias("avg_idle_hours"))
-    latest = hourly.groupBy("station_id").agg(F.max_by("n_sessions", "hour_ts").cast("double").alias("lag_1"))
-    same_hour = clean.filter(hour_of_day(F.col("connection_time")) == hour_of_day(target)).groupBy(
-        "station_id").agg(F.count(F.lit(1)).cast("double").alias("lag_24"))
-    rows = (capacity.select("station_id").join(means, "station_id", "left").join(latest, "station_id", "left")
-            .join(same_hour, "station_id", "left")
-            .select("station_id", *congestion.calendar_cycles(target),
-                    F.coalesce("avg_kwh", F.lit(5.0)).alias("avg_kwh"),
-                    F.coalesce("avg_stay_hours", F.lit(1.0)).alias("avg_stay_hours"),
-                    F.coalesce("avg_idle_hours", F.lit(0.0)).alias("avg_idle_hours"),
-                    F.coalesce("lag_1", F.lit(0.0)).alias("lag_1"),
-                    F.coalesce("lag_24", F.lit(0.0)).alias("lag_24"))
-            .withColumn("roll_6", F.col("lag_1")))
+    targets = occupancy.station_capacity(sessions).select("station_id", as_of_col(as_of, hours_ahead).alias("target_time"))
+    rows = congestion.target_features(targets, clean, hourly)
     out_cols = ["station_id", "avg_kwh", "avg_stay_hours", "avg_idle_hours", "lag_1", "lag_24", "roll_6"]
     if model_path is None:
         if cleaning.usable_sessions(sessions).count() < min_sessions:
             return rows.select(*out_cols, F.lit(None).cast("string").alias("predicted_level")).limit(0)
         model_path = new_work_path(spark, "congestion_model")
         classifier.train_congestion_classifier(feats, model_path)
+    return _classified(spark, rows, model_path).select(*out_cols, "predicted_level")
+
+
+def _classified(spark, rows, model_path):
+    """Rows with the level that the classifier saved at ``model_path`` gives them."""
     model, decision = classifier.load_congestion_classifier(spark, model_path)
     rule = decision.select(F.struct("present", "majority", "threshold")).scalar()
-    scored = classifier.with_predicted_class(model.transform(rows), rule)
     levels = F.array(*[F.lit(x) for x in classifier.LEVELS])
-    return scored.select(*out_cols, levels[F.col("predicted")].alias("predicted_level"))
+    return classifier.with_predicted_class(model.transform(rows), rule).withColumn("predicted_level", levels[F.col("predicted")])
+
+
+def answer_congestion_requests_job(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                                   min_sessions: int = 100) -> DataFrame:
+    """Every app request's congestion prediction at its arrival time, from a classifier saved earlier.
+
+    Classifier and station clusters are fitted and saved at ``model_path`` only if
+    nothing is saved there yet; by default each tables folder has one place in the
+    shared work folder. Requests for one station and hour are scored once.
+    ``model_level`` is null when there are too few sessions to train on.
+    """
+    sessions, hourly, feats = _classifier_inputs(spark, tables_dir)
+    (requests,) = tables(spark, tables_dir, "app_requests")
+    folder = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    path = model_path or f"{checkpoint_root(spark).rstrip('/')}/congestion-model-{folder}"
+    if not table_exists_with_rows(spark, f"{path}_clusters"):
+        _clusters(spark, tables_dir)[1].write.mode("overwrite").parquet(f"{path}_clusters")
+    trained = table_exists_with_rows(spark, f"{path}_decision")
+    if not trained and cleaning.usable_sessions(sessions).count() >= min_sessions:
+        classifier.train_congestion_classifier(feats, path)
+        trained = True
+
+    answers = congestion.request_congestion(requests, occupancy.station_capacity(sessions), occupancy.weekly_occupancy_profile(sessions))
+    answers = answers.withColumn("hour_ts", hour_floor(F.col("target_time")))
+    if trained:
+        asked = answers.select("station_id", F.col("hour_ts").alias("target_time")).distinct()
+        clean = cleaning.clean_sessions_congestion(sessions).filter(F.col("station_id").isNotNull())
+        levels = _classified(spark, congestion.target_features(asked, clean, hourly), path).select(
+            F.col("station_id").alias("_station"), F.col("target_time").alias("_hour"), F.col("predicted_level").alias("model_level"))
+        same = F.col("station_id").eqNullSafe(F.col("_station")) & (F.col("hour_ts") == F.col("_hour"))
+        answers = answers.join(levels, same, "left")
+    else:
+        answers = answers.withColumn("model_level", F.lit(None).cast("string"))
+    clusters = spark.read.parquet(f"{path}_clusters")
+    return answers.join(clusters, "station_id", "left").select(
+        "request_id", "station_id", "target_time", "expected_sessions", "capacity", "occupied", "available", "congestion_pct",
+        "wait_minutes", "outlook", "model_level", F.coalesce("model_level", "level").alias("level"),
+        F.coalesce("cluster_id", F.lit(-1)).alias("cluster_id"))
 
 
 def hybrid_forecast_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -276,3 +307,14 @@ def seasonal_arrival_forecast_job(spark: SparkSession, tables_dir: str) -> DataF
     network = demand.hourly_network_demand(clean).select(F.lit("network").alias("scope"), F.lit("").alias("station_id"), "hour_ts", F.col("session_count").alias("arrivals"))
     found = seasonal.seasonal_forecasts(stations.unionByName(network), ["scope", "station_id"], "arrivals")
     return found.select("scope", "station_id", "kind", "step", "hour_ts", "forecast", "model")
+
+
+def energy_model_backtest_job(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
+    """Three-fold backtest of the energy model beside the same-hour-yesterday forecast.
+
+    A table with mean and spread of the folds' errors is written to
+    ``summary_path``, by default a new folder in the shared work folder.
+    """
+    tested = reuse(energy.backtest_energy(_energy_features(spark, tables_dir)))
+    energy.backtest_summary(tested).write.mode("overwrite").parquet(summary_path or new_work_path(spark, "energy_backtest"))
+    return tested
