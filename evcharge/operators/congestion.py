@@ -201,3 +201,29 @@ def target_features(targets: DataFrame, clean: DataFrame, hourly: DataFrame) ->
     return found.fillna({"avg_kwh": 5.0, "avg_stay_hours": 1.0, "avg_idle_hours": 0.0, "lag_1": 0.0, "lag_24": 0.0}).select(
         *targets.columns, *calendar_cycles(F.col("target_time")), "avg_kwh", "avg_stay_hours", "avg_idle_hours", "lag_1", "lag_24",
         F.col("lag_1").alias("roll_6"))
+
+
+def changed_predictions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Old and new prediction of every station side by side; ``changed`` when capacity, percentage or level differ."""
+    shown = ["expected_sessions", "capacity", "congestion_pct", "level"]
+    sides = [df.select("station_id", *[F.col(c).alias(f"{side}_{c}") for c in shown]) for side, df in (("old", old), ("new", new))]
+    same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in shown[1:]]
+    return sides[0].join(sides[1], "station_id", "full").select(
+        "station_id", *[f"{side}_{c}" for c in shown for side in ("old", "new")], (~(same[0] & same[1] & same[2])).alias("changed"))
+
+
+def outlook_accuracy(outlook: DataFrame, history: DataFrame) -> DataFrame:
+    """Errors of outlooks against the occupancy seen later, per station and hours ahead.
+
+    ``outlook`` has one row per station, time of issue and offset, as
+    station_outlook makes them; ``history`` the sessions ``active`` at hour_ts.
+    Percentages are of the outlook's own capacity.
+    """
+    seen = history.select("station_id", F.col("hour_ts").alias("slot_time"), "active")
+    pairs = outlook.join(seen, ["station_id", "slot_time"]).select("station_id", "offset", "pct", _pct(F.col("active")).alias("observed"))
+    error = F.col("pct") - F.col("observed")
+    match = congestion_level(F.col("pct")) == congestion_level(F.col("observed"))
+    return pairs.groupBy("station_id", "offset").agg(
+        F.count(F.lit(1)).alias("n_outlooks"), F.avg("pct").alias("mean_outlook_pct"), F.avg("observed").alias("mean_observed_pct"),
+        F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(match.cast("int")).alias("level_match_share"))

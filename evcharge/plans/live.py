@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evcharge.functions.timecols import timestamp_literal
+from evcharge.functions.timecols import add_hours, timestamp_literal
 from evcharge.operators import congestion, occupancy
 from evcharge.plans.common import tables
 from evcharge.session import new_work_path, use_utc
@@ -70,6 +70,19 @@ def enrich_live_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.join(outlook, "station_id", "left")
 
 
+def live_state_outlook_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well six-hour outlooks, issued every hour of the live feed, foretold the occupancy it then showed.
+
+    Profile and capacity come from sessions that had ended when the feed began.
+    """
+    (sessions,) = tables(spark, tables_dir, "charge_sessions")
+    start = timestamp_literal(FEED_START)
+    known = sessions.filter(F.col("disconnect_time") <= start)
+    issued = F.explode(F.sequence(start, add_hours(start, FEED_HOURS - 6), F.expr("INTERVAL 1 HOUR")))
+    outlook = congestion.station_outlook(occupancy.station_capacity(known), occupancy.weekly_occupancy_profile(known), issued)
+    return congestion.outlook_accuracy(outlook, live_occupancy_history_job(spark, tables_dir))
+
+
 def live_occupancy_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station's occupancy in each hour of the live feed, vehicles plugged in before it included.
 
