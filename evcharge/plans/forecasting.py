@@ -81,6 +81,11 @@ def cluster_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.cluster_profiles(assignment, vectors)
 
 
+def station_clusters_over_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station clusters of every calendar month, and the stations whose pattern changed since the month before."""
+    return clustering.clusters_over_time(clustering.monthly_clusters(_sessions(spark, tables_dir)))
+
+
 def ordered_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, validation and test roles of each station's hourly series in time order."""
     return series.ordered_split(hourly_demand_by_station_job(spark, tables_dir), ["station_id"])
@@ -246,11 +251,17 @@ def answer_congestion_requests_job(spark: SparkSession, tables_dir: str, model_p
         F.coalesce("cluster_id", F.lit(-1)).alias("cluster_id"))
 
 
+def _as_metrics(scores: DataFrame, names: list[str]) -> DataFrame:
+    """(metric, value) rows from the named columns of a one-row table."""
+    pairs = [F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names]
+    return scores.select(F.explode(F.array(*pairs)).alias("m")).select("m.*")
+
+
 def hybrid_forecast_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Blend arrival and energy forecasts into a 24-hour load forecast, store the run and read it back.
 
     The run is appended to a forecasts table partitioned by run_id; its metrics
-    (energy-model errors, seasonal-naive backtest, load-class report) go to a
+    (errors and backtest of the energy model, the load classes' report) go to a
     metrics table under the same run id. The result is the latest run read
     back from the store.
     """
@@ -276,26 +287,20 @@ def hybrid_forecast_job(spark: SparkSession, tables_dir: str, target: str | None
         round_half_even(0.5 * a * avg_kwh + 0.5 * F.col("energy"), 2).alias("load_kwh"))
     w = Window.orderBy(F.col("load_kwh").desc(), F.col("step"))
     blended = blended.withColumn("is_peak", F.row_number().over(w) == 1)
-    save_forecast(blended, store)
     test = energy_rows.filter(F.col("kind") == "test").select(
         "hour_ts", F.col("actual_kwh").alias("actual"), F.col("predicted_kwh").alias("predicted"))
-    reg = evaluation.regression_metrics(test, decimals=None)
-    naive = evaluation.seasonal_naive(network)
-    bt = evaluation.backtest(naive, series.expanding_folds(network))
-    report = evaluation.classification_report(evaluation.confusion_matrix(
-        test.join(naive.select("hour_ts", "position", "n"), "hour_ts")))
-    metrics = (reg.select(F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                                              for m in ("rmse", "mae", "mape", "r2", "n_test")])).alias("m"))
-               .select("m.*")
-               .unionByName(bt.limit(1).select(F.explode(F.array(*[
-                   F.struct(F.lit(f"backtest_{m}").alias("metric"), F.col(m).alias("value"))
-                   for m in ("rmse_mean", "rmse_std", "mae_mean", "mae_std", "mape_mean")])).alias("m")).select("m.*"))
-               .unionByName(report.select(F.concat(F.lit("f1_"), F.col("class")).alias("metric"), F.col("f1").alias("value")))
-               .unionByName(report.limit(1).select(F.explode(F.array(*[
-                   F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
-                   for m in ("accuracy", "macro_f1", "weighted_f1", "balanced_accuracy")])).alias("m")).select("m.*"))
-               .withColumn("run_id", F.lit(run_id).cast("long")))
-    metrics.write.mode("append").partitionBy("run_id").parquet(f"{store}_metrics")
+    errors = evaluation.regression_metrics(test, decimals=None)
+    folds = energy.backtest_summary(energy.backtest_energy(feats))
+    report = reuse(evaluation.classification_report(reuse(evaluation.confusion_matrix(test))))
+    metrics = _as_metrics(errors, ["rmse", "mae", "mape", "r2", "n_test"])
+    for part in ("mean", "spread"):
+        metrics = metrics.unionByName(folds.select(F.concat(F.lit("backtest_"), "metric", F.lit(f"_{part}")).alias("metric"), F.col(part).alias("value")))
+    for score in ("precision", "recall", "f1", "support"):
+        metrics = metrics.unionByName(report.select(F.concat(F.lit(f"{score}_"), "class").alias("metric"), F.col(score).cast("double").alias("value")))
+    metrics = metrics.unionByName(_as_metrics(report.limit(1), ["accuracy", "macro_f1", "weighted_f1", "balanced_accuracy"]))
+    # Metrics go first: a run is the latest one as soon as its forecast is stored.
+    metrics.withColumn("run_id", F.lit(run_id).cast("long")).write.mode("append").partitionBy("run_id").parquet(f"{store}_metrics")
+    save_forecast(blended, store)
     energy_rows.unpersist()
     return latest_forecast(spark, store)
 
