@@ -20,8 +20,8 @@ def user_input_entries(text: Column) -> Column:
     before parsing, but for texts with objects or lists inside an entry.
     """
     text = F.regexp_replace(text, r"^\s+|\s+$", "")
-    nested = F.regexp_replace(text, _STRING, "").rlike(r"\{[^{}]*[\[{]")
-    text = F.when(nested, text).otherwise(F.regexp_replace(text, _NUMBER, '"$1"'))
+    bare = F.regexp_replace(text, _STRING, "")
+    text = F.when(~bare.rlike("[0-9]") | bare.rlike(r"\{[^{}]*[\[{]"), text).otherwise(F.regexp_replace(text, _NUMBER, '"$1"'))
     # The parser stops at the end of the first value, so text behind the list is ruled out here.
     parsed = F.when(text.startswith("[") & text.endswith("]"), F.from_json(text, "array<map<string,string>>", {"allowSingleQuotes": "false"}))
     return F.coalesce(parsed, F.array().cast("array<map<string,string>>"))
@@ -35,15 +35,16 @@ def driver_request_fulfilment(sessions: DataFrame) -> DataFrame:
     departure figures those with a readable departure and a disconnect time.
     """
     asked = sessions.filter(F.col("station_id").isNotNull()).select(
-        "station_id", "kwh_delivered", "disconnect_time", F.try_element_at(user_input_entries(F.col("user_inputs")), F.lit(-1)).alias("request")).filter("request is not null")
+        "station_id", "kwh_delivered", "disconnect_time", F.try_element_at(user_input_entries(F.col("user_inputs")), F.lit(-1)).alias("request"))
     kwh = strip_ws(F.col("request")["kWhRequested"])
     kwh = F.when(is_decimal_text(kwh), kwh.try_cast("double"))
     rows = asked.withColumns({"requested": F.when(kwh > 0, kwh), "departure": parse_utc_text(blank_to_null(F.col("request")["requestedDeparture"]))})
     energy = F.col("requested").isNotNull() & F.col("kwh_delivered").isNotNull() & ~F.isnan("kwh_delivered")
     leaving = F.col("departure").isNotNull() & F.col("disconnect_time").isNotNull()
     return rows.groupBy("station_id").agg(
+        F.count("request").alias("requests"),
         F.count_if(energy).alias("energy_requests"), F.sum(F.when(energy, F.col("requested"))).alias("requested_kwh"),
         F.sum(F.when(energy, F.col("kwh_delivered"))).alias("delivered_kwh"),
         F.count_if(energy & (F.col("kwh_delivered") >= F.col("requested"))).alias("fully_served"),
         F.count_if(leaving).alias("departure_requests"), F.count_if(leaving & (F.col("disconnect_time") > F.col("departure"))).alias("left_late"),
-        F.avg(F.when(leaving, minutes_between(F.col("departure"), F.col("disconnect_time")))).alias("mean_delay_minutes"))
+        F.avg(F.when(leaving, minutes_between(F.col("departure"), F.col("disconnect_time")))).alias("mean_delay_minutes")).filter("requests > 0").drop("requests")

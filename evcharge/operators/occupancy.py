@@ -266,3 +266,43 @@ def request_expected_sessions(requests: DataFrame, profile: DataFrame) -> DataFr
     t = F.coalesce(F.col("arrival_time"), F.col("requested_at"))
     targets = requests.select("request_id", "station_id", hour_of_day(t).alias("hour"), weekday(t).alias("weekday"))
     return expected_sessions(targets, profile).select("request_id", "station_id", "hour", "weekday", "expected", "source")
+
+
+WEEK = 168
+
+
+def station_outages(sessions: DataFrame, chance: float = 0.001) -> DataFrame:
+    """Spells without any vehicle that a station's usual traffic makes less likely than ``chance``.
+
+    A station is watched from the hour of its first connection to the last one
+    of any station. Its expected arrivals come from its mean per hour of the
+    week; the chance of none is that of a Poisson count. Hours are handled as
+    numbers: a spell is the gap between merged stays, and the arrivals it should
+    have seen follow from how often it holds each hour of the week, so neither
+    long spells nor long stays are expanded into rows.
+    """
+    stays = sessions.filter(F.col("station_id").isNotNull() & (F.col("disconnect_time") > F.col("connection_time"))).select(
+        "station_id", "session_id", epoch_hour(F.col("connection_time")).alias("since"), epoch_hour(hour_ceil(F.col("disconnect_time"))).alias("until"))
+    end = stays.select(F.max("since") + 1).scalar()
+
+    def held(since: Column, until: Column, slot: Column) -> Column:
+        """How many hours from ``since`` up to ``until`` are hour ``slot`` of the week."""
+        return F.floor((until - 1 - slot) / WEEK) - F.floor((since - 1 - slot) / WEEK)
+
+    arrivals = stays.select("station_id", "session_id", "since").distinct().groupBy(
+        "station_id", F.pmod("since", F.lit(WEEK)).alias("slot")).agg(F.count(F.lit(1)).alias("n"), F.min("since").alias("first"))
+    usual = arrivals.groupBy("station_id").agg(
+        F.min("first").alias("first"), F.collect_list(F.struct("slot", "n")).alias("slots")).withColumn("end", end).select(
+        "station_id", "end", F.transform("slots", lambda s: F.struct(
+            s["slot"].alias("slot"), (s["n"] / held(F.col("first"), F.col("end"), s["slot"])).alias("rate"))).alias("rates"))
+
+    # One row per station and hour of connection, however busy the station is.
+    hours = stays.groupBy("station_id", "since").agg(F.max("until").alias("until"))
+    order = Window.partitionBy("station_id").orderBy("since")
+    covered = hours.select("station_id", F.max("until").over(order).alias("start"), F.lead("since").over(order).alias("next"))
+    spells = covered.join(usual, "station_id").withColumn("stop", F.coalesce("next", "end")).filter("stop > start")
+    expected = F.aggregate("rates", F.lit(0.0), lambda total, r: total + r["rate"] * held(F.col("start"), F.col("stop"), r["slot"]))
+    hour = lambda c: F.timestamp_micros(F.col(c) * US_PER_HOUR)
+    return spells.select("station_id", hour("start").alias("start_hour"), hour("stop").alias("end_hour"), expected.alias("expected_arrivals"),
+                         F.col("next").isNull().alias("ongoing")).withColumn("chance", F.exp(-F.col("expected_arrivals"))).filter(
+        F.col("chance") < chance).select("station_id", "start_hour", "end_hour", "expected_arrivals", "chance", "ongoing")

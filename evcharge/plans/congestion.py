@@ -128,3 +128,9 @@ def capacity_from_concurrency_job(spark: SparkSession, tables_dir: str) -> DataF
     """Chargers per station from the most sessions plugged in at once."""
     (sessions,) = tables(spark, tables_dir, "charge_sessions")
     return occupancy.capacity_from_concurrency(sessions)
+
+
+def station_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells in which a station was probably out of order, as its usual traffic stayed away."""
+    (sessions,) = tables(spark, tables_dir, "charge_sessions")
+    return occupancy.station_outages(sessions)
