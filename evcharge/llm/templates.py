@@ -17,6 +17,8 @@ from evcharge.llm.common import stored, without_ids
 # Placeholders are digits: all digits of the text are replaced before they are written.
 NUMBER, NAME, UNIT = "0", "1", "2"
 UNITS = "km|cm|mm|kg|mg|lb|lbs|oz|ml|kwh|kw|mph|kmh|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|meters?|metres?|feet|inches|pounds?|grams?|litres?|liters?|dollars?|cents?|euros?|percent"
+# What can stand between a word and a name behind it in the same sentence.
+GAP = r"""[\s"'“”„‘’«»(\[*_]"""
 # Rows of benchmark windows up to which they are sent whole to every executor (about 200 bytes each).
 MOST_SENT_ROWS = 200_000
 
@@ -31,12 +33,13 @@ def slot_words(text: Column) -> Column:
 def template_words(text: Column, names: bool = True) -> Column:
     """The text's words with placeholders for numbers, units behind numbers, and names.
 
-    A name is a capitalised word inside a sentence; words all in capitals are none.
+    A name is a capitalised word inside a sentence, whatever white space, quotation marks
+    or brackets stand before it; words all in capitals are none.
     Without ``names`` they stay plain lower-case words, as copies in small letters or capitals have them.
     """
     out = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
-    out = F.regexp_replace(out, rf"(?<=0)(\s?)(?i:{UNITS})(?!\p{{L}})", f" {UNIT}")
-    return _words(F.regexp_replace(out, r"\p{Lu}(?<=[\p{Ll}\d,;] .)\p{Ll}\p{L}*", NAME) if names else out)
+    out = F.regexp_replace(out, rf"(?<=0)\s*+(?i:{UNITS})(?!\p{{L}})", f" {UNIT}")
+    return _words(F.regexp_replace(out, rf"{GAP}(?<=[\p{{Ll}}\d,;][\s\S]){GAP}*+\p{{Lu}}\p{{Ll}}\p{{L}}*", f" {NAME}") if names else out)
 
 
 def _words(text: Column) -> Column:
