@@ -23,7 +23,8 @@ from evcharge.llm.common import whole_text, with_workers
 
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-CACHED_CHUNKS = 1 << 18
+# Bounds of the cache: its entries, and the characters of a chunk worth remembering.
+CACHED_CHUNKS, CACHED_LENGTH = 1 << 18, 40
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
 
 
 class PieceCoder(dict):
-    """Encodes and decodes texts; remembers the ids of chunks (a word with all space marks before it).
+    """Encodes and decodes texts; remembers the ids of short chunks (a word with all space marks before it).
 
     Pieces may hold a run of spaces, but no usable piece has a space behind another
     character or a newline, so the best segmentation of a text is that of its chunks.
@@ -70,7 +71,8 @@ class PieceCoder(dict):
         ids = self._segment(head)
         for line in lines:
             ids += self._bytes("\n") + (self[line] if line else [])
-        self[chunk] = ids
+        if len(chunk) <= CACHED_LENGTH:
+            self[chunk] = ids
         return ids
 
     def _segment(self, chunk: str) -> list[int]:
