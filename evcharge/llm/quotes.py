@@ -90,17 +90,25 @@ def reply_links(parts: DataFrame) -> DataFrame:
     return quoted.groupBy("message_id").agg(best["parent_id"].alias("parent_id"))
 
 
-def reply_paths(ids: DataFrame, links: DataFrame) -> DataFrame:
-    """(message_id, path): the messages from the first of the thread down to this one.
+def messages_above(last: DataFrame, links: DataFrame) -> DataFrame:
+    """(last_id, message_id, back): every message of ``last`` (message_id) and all it answers, ``back`` replies earlier.
 
-    Every round doubles the length of the paths that have not reached a first message yet.
+    ``links`` holds (message_id, parent_id). Links over 1, 2, 4, ... replies are
+    built first; each message then finds the ones above it in as many joins, so
+    only the rows of the result are ever made for a long thread.
     """
-    state = stored(ids.join(links, "message_id", "left").select("message_id", F.array("message_id").alias("path"), F.col("parent_id").alias("top")), "paths")
-    while not state.where("top is not null").isEmpty():
-        above = state.select(F.col("message_id").alias("top"), F.col("path").alias("rest"), F.col("top").alias("next"))
-        longer = state.where("top is not null").join(above, "top").select("message_id", F.concat("rest", "path").alias("path"), F.col("next").alias("top"))
-        state = stored(state.where("top is null").unionByName(longer), "paths")
-    return state.select("message_id", "path")
+    jumps = []
+    jump = links.select("message_id", "parent_id")
+    while not jump.isEmpty():
+        jumps.append(jump)
+        further = jump.select(F.col("message_id").alias("parent_id"), F.col("parent_id").alias("further"))
+        jump = stored(jump.join(further, "parent_id").select("message_id", F.col("further").alias("parent_id")), "reply-jumps")
+    steps = last.select(F.col("message_id").alias("last_id"), "message_id", F.lit(0).alias("back"))
+    for i, jump in reversed(list(enumerate(jumps))):
+        here, above = F.struct("message_id", "back"), F.struct(F.col("parent_id").alias("message_id"), (F.col("back") + (1 << i)).alias("back"))
+        both = F.when(F.col("parent_id").isNull(), F.array(here)).otherwise(F.array(here, above))
+        steps = steps.join(jump, "message_id", "left").select("last_id", F.inline(both))
+    return steps
 
 
 def conversations_from_quotes(messages: DataFrame) -> DataFrame:
@@ -114,8 +122,8 @@ def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     """
     texts, parts = read_messages(messages)
     links = stored(reply_links(parts), "reply-links")
-    paths = reply_paths(texts.select("message_id"), links)
-    last = paths.join(links.select(F.col("parent_id").alias("message_id")).distinct(), "message_id", "left_anti")
-    steps = last.select(F.col("message_id").alias("last_id"), F.posexplode("path").alias("turn", "message_id"))
-    told = steps.join(texts, "message_id").groupBy("last_id").agg(F.sort_array(F.collect_list(F.struct("turn", "message_id", "text"))).alias("turns"))
-    return told.select("last_id", F.col("turns")[0]["message_id"].alias("first_id"), "turns")
+    last = texts.select("message_id").join(links.select(F.col("parent_id").alias("message_id")).distinct(), "message_id", "left_anti")
+    steps = messages_above(last, links)
+    told = steps.join(texts, "message_id").groupBy("last_id").agg(F.sort_array(F.collect_list(F.struct((-F.col("back")).alias("turn"), "message_id", "text"))).alias("turns"))
+    turns = F.transform("turns", lambda t, i: F.struct(i.alias("turn"), t["message_id"].alias("message_id"), t["text"].alias("text")))
+    return told.select("last_id", F.col("turns")[0]["message_id"].alias("first_id"), turns.alias("turns"))

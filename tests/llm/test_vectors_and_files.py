@@ -67,6 +67,14 @@ def test_repeated_phrase_keeps_threads_apart(spark):
     assert sorted([t["message_id"] for t in r["turns"]] for r in got) == [[1, 2], [11, 12, 13]]
 
 
+def test_thread_of_thousands_of_replies(spark):
+    # Made-up mails: a chain of 3,000 replies, and 40 more answers to its first message.
+    mails = [(0, "start"), *((i, f"reply {i}\n> {f'reply {i - 1}' if i > 1 else 'start'}") for i in range(1, 3001)), *((i, f"aside {i}\n> start") for i in range(4000, 4040))]
+    got = {r["last_id"]: [(t["turn"], t["message_id"]) for t in r["turns"]] for r in quotes.conversations_from_quotes(
+        spark.createDataFrame(mails, "message_id long, text string")).collect()}
+    assert got == {3000: [(i, i) for i in range(3001)]} | {i: [(0, 0), (1, i)] for i in range(4000, 4040)}
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     w = {k: v.astype(np.float64) for k, v in gru.new_weights(3, 3).items()}
