@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 from evcharge.llm.common import ASCII_LOWER, hash_remainder, stored, whole_text, with_workers
 
 END = xxhash.xxh64_intdigest(b"")  # the end of a text, also the context of its first word
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS, BLOCKS_PER_SHARD = 1_000_000, 4
 BINS_PER_DECADE, LOWEST = 50, -10
 UNIGRAM, BIGRAM = 0, 1
 
@@ -164,8 +164,9 @@ def score_documents(docs: DataFrame, held_out_in: int = 10, shards: int | None =
     as they are given; without training documents both scores use empty counts.
     """
     spark = docs.sparkSession
-    parts = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = stored(text_blocks(docs, held_out_in), "token-blocks")
+    # More text means more shards, not larger ones.
+    parts = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_SHARD)
     counts = stored(corpus_counts(blocks, parts), "ngram-counts")
     totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("distinct").alias("v"), F.sum("tokens").alias("n")).collect()}
     v, n = (totals[UNIGRAM]["v"], totals[UNIGRAM]["n"]) if totals else (0, 0)
