@@ -42,6 +42,13 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+# Formats that are secrets whatever stands around them: the header of a private key,
+# a signed web token, and an address that holds a user's password.
+FORMAT_RULES = (
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----", 0, 1),
+    Rule("web_token", r"(?<![\w-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 0, 1),
+    Rule("address", r"(?:https?|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s:/@]*:([^\s/@]+)@", 1, 1),
+)
 
 
 def _strings(node) -> set[str] | None:
@@ -137,7 +144,7 @@ def candidates(query: Query, index: dict[int, np.ndarray], count: int) -> np.nda
     return left
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES + FORMAT_RULES) -> DataFrame:
     """(doc_id, spans) for every row of ``docs`` (doc_id, text).
 
     spans is an array of (kind, start, end) ordered by start and then by the
@@ -168,8 +175,12 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def secret_digest(found: DataFrame) -> DataFrame:
-    """Counts per kind, the spans as text (kind:start:end, comma-joined) and their SHA-256."""
+    """Counts per kind, all spans as text (kind:start:end, comma-joined), and the SHA-256 of those of RULES.
+
+    n_formats counts the spans of FORMAT_RULES, which the digest leaves out.
+    """
+    base = F.filter("spans", lambda s: s["kind"].isin([r.kind for r in RULES]))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
-    text = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
-                        count("hex").alias("n_hex"), F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(text(base), 256).alias("base_sha256"), text("spans").alias("spans"), (F.size("spans") - F.size(base)).cast("long").alias("n_formats"))
