@@ -18,7 +18,7 @@ from evcharge.llm.common import stored, without_ids
 NUMBER, NAME, UNIT = "0", "1", "2"
 UNITS = "km|cm|mm|kg|mg|lb|lbs|oz|ml|kwh|kw|mph|kmh|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|meters?|metres?|feet|inches|pounds?|grams?|litres?|liters?|dollars?|cents?|euros?|percent"
 # What can stand between a word and a name behind it in the same sentence.
-GAP = r"""[\s"'“”„‘’«»(\[*_]"""
+GAP = r"""[\t-\r "'(\[*_«»‘-‟]"""
 # Rows of benchmark windows up to which they are sent whole to every executor (about 200 bytes each).
 MOST_SENT_ROWS = 200_000
 
@@ -39,7 +39,7 @@ def template_words(text: Column, names: bool = True) -> Column:
     """
     out = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
     out = F.regexp_replace(out, rf"(?<=0)\s*+(?i:{UNITS})(?!\p{{L}})", f" {UNIT}")
-    return _words(F.regexp_replace(out, rf"{GAP}(?<=[\p{{Ll}}\d,;][\s\S]){GAP}*+\p{{Lu}}\p{{Ll}}\p{{L}}*", f" {NAME}") if names else out)
+    return _words(F.regexp_replace(out, rf"{GAP}(?![\p{{Ll}}\d])(?<=[\p{{Ll}}\d,;][\s\S]){GAP}*+\p{{Lu}}\p{{Ll}}\p{{L}}*", f" {NAME}") if names else out)
 
 
 def _words(text: Column) -> Column:
