@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from evcharge.llm.common import stored, whole_text, with_workers
 
-GRAM = 20
+GRAM = 16
 INDEX_BYTES = 1 << 20
 MOST_PASSAGES = 8192
 SLICE_BYTES = 1 << 20
+# The place of a passage in one number: part of the document, start in its text, number of windows.
+PART_BIT, START_BIT, WINDOWS = 37, 6, 63
 NO_DOC = np.iinfo(np.int64).max
 
 
@@ -113,7 +115,7 @@ class RunIndex:
             return np.where(left >= by, np.append(values[by:], np.zeros(min(by, len(values)), np.int64)), 0)
 
         def ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             rank = np.empty(len(key), np.int64)
             rank[order] = np.cumsum(np.append(True, key[order][1:] != key[order][:-1]))
             return order, rank
@@ -127,6 +129,7 @@ class RunIndex:
             if depth <= min_bytes <= 2 * depth:
                 start = rank * (len(rank) + 1) + shifted(rank, min_bytes - depth)
             if depth >= longest and start is not None:
+                order = np.argsort(rank * (len(rank) + 1) + np.arange(len(rank)))
                 return order, np.append(False, start[order][1:] == start[order][:-1])
             order, rank = ranked(rank * (len(rank) + 1) + shifted(rank, depth))
             depth *= 2
@@ -150,6 +153,11 @@ class RunIndex:
         return np.where(columns >= 0, np.take_along_axis(found, np.maximum(columns, 0), axis=1), NO_DOC)
 
 
+def _start(places: np.ndarray) -> np.ndarray:
+    """The start offsets held in packed places."""
+    return (places >> START_BIT) & ((1 << PART_BIT - START_BIT) - 1)
+
+
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows with a ``data`` column in parts of about SLICE_BYTES; a longer text is a part of its own."""
     for batch in batches:
@@ -157,54 +165,87 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from (rows for _, rows in batch.groupby(part))
 
 
-def shared_passages(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """(row_key, doc_id, start, passage, anchor, kind) for passages whose anchor stands in documents with different ids.
+def repeated_texts(rows: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, part, copy) for the few texts that need more than their doc_id to be told apart.
+
+    ``copy`` says that a document with a smaller doc_id has the same text; every
+    window then has an earlier holder. Different texts under one doc_id get
+    their own ``part``. All other texts have no row here.
+    """
+    known = rows.select("doc_id", "text_hash", F.length("data").alias("n")).distinct()
+    groups = known.groupBy("text_hash", "n").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
+    copies = known.join(groups, ["text_hash", "n"]).where("first_doc < doc_id").select("doc_id", "text_hash", F.lit(0).alias("part"), F.lit(True).alias("copy"))
+    parts = known.groupBy("doc_id").agg(F.sort_array(F.collect_set("text_hash")).alias("texts")).where("size(texts) > 1").select(
+        "doc_id", F.posexplode("texts").alias("part", "text_hash")).select("doc_id", "text_hash", "part", F.lit(False).alias("copy"))
+    return copies.unionByName(parts).groupBy("doc_id", "text_hash").agg(F.max("part").alias("part"), F.max("copy").alias("copy"))
+
+
+def shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """(anchor, doc_id, place, crowded) for passages whose anchor stands in documents with different ids.
 
-    ``docs`` holds (row_key, doc_id, data); ``kind`` is a hash of the passage.
+    ``place`` packs part, start and number of windows into one number, as this
+    is the largest exchange. ``crowded`` anchors have over MOST_PASSAGES passages.
     """
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _slices(batches):
+            rows = rows[~rows["copy"]]
             text, start, windows, anchor = anchored_passages(rows["data"].tolist(), min_bytes)
-            yield pd.DataFrame({"row_key": rows["row_key"].to_numpy()[text], "doc_id": rows["doc_id"].to_numpy()[text], "start": start, "windows": windows, "anchor": anchor})
+            place = (rows["part"].to_numpy(np.int64)[text] << PART_BIT) + (start << START_BIT) + windows
+            yield pd.DataFrame({"anchor": anchor, "doc_id": rows["doc_id"].to_numpy()[text], "place": place})
+
+    holders = Window.partitionBy("anchor")
+    every = with_workers(texts).mapInPandas(anchors, "anchor long, doc_id long, place long")
+    return every.select("*", F.min("doc_id").over(holders).alias("least"), F.max("doc_id").over(holders).alias("most"), F.count("*").over(holders).alias("n")).where(
+        "least < most").select("anchor", "doc_id", "place", (F.col("n") > MOST_PASSAGES).alias("crowded"))
 
-    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def cut_passages(texts: DataFrame, anchors: DataFrame, indexes: int, min_bytes: int) -> DataFrame:
+    """(index, doc_id, place, passage): the bytes around the given anchors; equal anchors have the same one of ``indexes`` numbers."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _slices(batches):
-            for key, doc_id, data, starts, windows, anchor in rows[["row_key", "doc_id", "data", "starts", "windows", "anchors"]].itertuples(index=False):
-                passages = [data[s:s + w + min_bytes - 1] for s, w in zip(starts.tolist(), windows.tolist())]
-                yield pd.DataFrame({"row_key": key, "doc_id": doc_id, "start": starts, "passage": passages, "anchor": anchor})
+            text = np.repeat(np.arange(len(rows)), rows["places"].map(len))
+            place, index = np.concatenate(rows["places"].tolist()), np.concatenate(rows["indexes"].tolist())
+            own = (place >> PART_BIT == rows["part"].to_numpy()[text]) & ~rows["copy"].to_numpy()[text]
+            text, place, index = text[own], place[own], index[own]
+            start, data = _start(place), rows["data"].tolist()
+            ends = start + (place & WINDOWS) + min_bytes - 1
+            passages = [data[t][a:b] for t, a, b in zip(text.tolist(), start.tolist(), ends.tolist())]
+            yield pd.DataFrame({"index": index, "doc_id": rows["doc_id"].to_numpy()[text], "place": place, "passage": passages})
 
-    every = with_workers(docs).mapInPandas(anchors, "row_key long, doc_id long, start int, windows int, anchor long")
-    holders = Window.partitionBy("anchor")
-    shared = every.withColumn("least", F.min("doc_id").over(holders)).withColumn("most", F.max("doc_id").over(holders)).where("least < most")
-    places = shared.groupBy("row_key").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("at")).select(
-        "row_key", F.col("at.start").alias("starts"), F.col("at.windows").alias("windows"), F.col("at.anchor").alias("anchors"))
-    found = docs.dropDuplicates(["row_key"]).join(places, "row_key").mapInPandas(cut_out, "row_key long, doc_id long, start int, passage binary, anchor long")
-    return found.withColumn("kind", F.xxhash64("passage"))
+    index = F.pmod(F.xxhash64("anchor"), F.lit(indexes)).cast("int").alias("index")
+    at = anchors.select("doc_id", "place", index).groupBy("doc_id").agg(F.collect_set(F.struct("place", "index")).alias("at")).select(
+        "doc_id", F.col("at.place").alias("places"), F.col("at.index").alias("indexes"))
+    return texts.join(at, "doc_id").mapInPandas(cut, "index int, doc_id long, place long, passage binary")
 
 
-def first_holders(kinds: DataFrame, min_bytes: int) -> DataFrame:
-    """(anchor, kind, firsts): for each window of a passage, the first document that holds it.
+def marked_by_index(passages: DataFrame, min_bytes: int) -> DataFrame:
+    """(doc_id, place, bits): bit i is set if an earlier document holds window i of the passage.
 
-    ``kinds`` holds the distinct passages (anchor, kind, passage, first_doc).
-    Passages of one anchor share an index. Windows of an anchor with more than
-    MOST_PASSAGES of them are grouped one by one instead, so no index outgrows a task.
+    Passages with the same index number share a run-length index.
     """
-    crowded = kinds.groupBy("anchor").count().where(F.col("count") > MOST_PASSAGES).select("anchor")
-    total = kinds.agg(F.sum(F.length("passage") + 1)).first()[0] or 0
-    indexes = int(total // INDEX_BYTES) + 1
-
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        index = RunIndex(rows["passage"].tolist(), rows["first_doc"].to_numpy(), min_bytes)
-        windows = rows["passage"].map(len).to_numpy() - min_bytes + 1
-        firsts = [row[:n] for row, n in zip(index.matches(), windows)]
-        return pd.DataFrame({"anchor": rows["anchor"], "kind": rows["kind"], "firsts": firsts})
+        kind, passage = pd.factorize(rows["passage"])
+        doc_id = rows["doc_id"].to_numpy()
+        first_doc = np.full(len(passage), NO_DOC)
+        np.minimum.at(first_doc, kind, doc_id)
+        firsts = RunIndex(list(passage), first_doc, min_bytes).matches()[:, :min_bytes - GRAM + 1]
+        bits = ((firsts[kind] < doc_id[:, None]).astype(np.int64) << np.arange(firsts.shape[1])).sum(axis=1)
+        return pd.DataFrame({"doc_id": doc_id, "place": rows["place"], "bits": bits})[bits != 0]
+
+    return passages.groupBy("index").applyInPandas(run, "doc_id long, place long, bits long")
+
 
-    indexed = kinds.join(crowded, "anchor", "left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(indexes))).applyInPandas(run, "anchor long, kind long, firsts array<long>")
-    single = kinds.join(crowded, "anchor", "left_semi").withColumn("at", F.explode(F.sequence(F.lit(0), F.length("passage") - min_bytes))).withColumn(
-        "window", F.expr(f"substring(passage, at + 1, {min_bytes})")).select("anchor", "kind", "at", "window", "first_doc")
-    least = single.groupBy("window").agg(F.min("first_doc").alias("first"))
-    apart = single.join(least, "window").groupBy("anchor", "kind").agg(F.sort_array(F.collect_list(F.struct("at", "first")))["first"].alias("firsts"))
-    return indexed.unionByName(apart)
+def marked_one_by_one(passages: DataFrame, min_bytes: int) -> DataFrame:
+    """The same marks for passages of crowded anchors, whose index could outgrow a task.
+
+    Equal passages are merged first; then their windows are grouped one by one.
+    """
+    kinds = passages.groupBy("passage").agg(F.min("doc_id").alias("first_doc"))
+    windows = kinds.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("passage") - min_bytes))).withColumn("window", F.expr(f"substring(passage, at + 1, {min_bytes})"))
+    least = windows.groupBy("window").agg(F.min("first_doc").alias("first"))
+    firsts = windows.join(least, "window").groupBy("passage").agg(F.sort_array(F.collect_list(F.struct("at", "first")))["first"].alias("firsts"))
+    bits = F.aggregate(F.reverse("firsts"), F.lit(0).cast("long"), lambda seen, first: seen * 2 + (first < F.col("doc_id")).cast("long"))
+    return passages.join(firsts, "passage").select("doc_id", "place", bits.alias("bits")).where("bits != 0")
 
 
 def without_long_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -217,33 +258,43 @@ def without_long_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     null doc_id have no earlier document and are none themselves. Rows that share
     a doc_id do not count as earlier than each other.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("data")).withColumn("row_key", F.xxhash64("doc_id", "data"))
-    passages = stored(shared_passages(rows.where("doc_id is not null"), min_bytes), "shared-passages")
-    kinds = stored(passages.groupBy("anchor", "kind", "passage").agg(F.min("doc_id").alias("first_doc")), "passage-kinds")
-    firsts = stored(first_holders(kinds, min_bytes), "first-holders")
-    bits = F.aggregate(F.reverse("firsts"), F.lit(0).cast("long"), lambda seen, first: seen * 2 + (first < F.col("doc_id")).cast("long"))
-    marked = passages.drop("passage").join(firsts, ["anchor", "kind"]).select("row_key", "start", bits.alias("bits")).where("bits != 0")
-    marks = stored(marked.groupBy("row_key").agg(F.collect_list(F.struct("start", "bits")).alias("at")).select("row_key", F.col("at.start").alias("starts"), F.col("at.bits").alias("bits")), "repeat-marks")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary").alias("data"))
+    hashed = rows.where("doc_id is not null").withColumn("text_hash", F.xxhash64("data"))
+    texts = hashed.join(stored(repeated_texts(hashed), "repeated-texts"), ["doc_id", "text_hash"], "left").select(
+        "doc_id", F.coalesce("part", F.lit(0)).alias("part"), F.coalesce("copy", F.lit(False)).alias("copy"), "data")
+    anchors = stored(shared_anchors(texts, min_bytes), "shared-anchors")
+    crowded = stored(anchors.where("crowded"), "crowded-anchors")
+    total = anchors.agg(F.sum(F.col("place").bitwiseAND(WINDOWS) + min_bytes)).first()[0] or 0
+    indexes = int(total // INDEX_BYTES) + 1
+    # One plan from here on, so that Spark moves the texts once and reads that exchange for every join.
+    indexed = marked_by_index(cut_passages(texts, anchors.where("not crowded"), indexes, min_bytes), min_bytes)
+    apart = marked_one_by_one(cut_passages(texts, crowded, indexes, min_bytes), min_bytes)
+    marks = indexed.unionByName(apart).groupBy("doc_id").agg(F.collect_set(F.struct("place", "bits")).alias("at")).select(
+        "doc_id", F.col("at.place").alias("places"), F.col("at.bits").alias("bits"))
+
+    def gaps(size: int, part: int, copy: bool, places: np.ndarray | None, bits: np.ndarray | None) -> np.ndarray:
+        """Which bytes of a text go."""
+        if copy or places is None:
+            return np.full(size, copy and size >= min_bytes)
+        own = places >> PART_BIT == part
+        at, bit = np.nonzero(bits[own][:, None] >> np.arange(min_bytes - GRAM + 1) & 1)
+        starts = _start(places[own])[at] + bit
+        depth = np.bincount(starts, minlength=size + 1) - np.bincount(starts + min_bytes, minlength=size + 1)
+        return np.cumsum(depth)[:-1] > 0
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _slices(batches):
             kept, removed = [], []
-            for data, starts, bits in zip(rows["data"], rows["starts"], rows["bits"]):
-                if starts is None:
-                    kept.append(data)
-                    removed.append([])
-                    continue
-                at, bit = np.nonzero(bits[:, None] >> np.arange(min_bytes - GRAM + 1) & 1)
-                depth = np.zeros(len(data) + 1, np.int64)
-                np.add.at(depth, starts[at] + bit, 1)
-                np.add.at(depth, starts[at] + bit + min_bytes, -1)
-                gone = np.cumsum(depth)[:-1] > 0
+            for data, *about in rows[["data", "part", "copy", "places", "bits"]].itertuples(index=False):
+                gone = gaps(len(data), *about)
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], gone.view(np.int8), [0]))))
                 kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
                 removed.append([{"start": a, "until": b} for a, b in edges.reshape(-1, 2).tolist()])
             yield pd.DataFrame({"doc_id": rows["doc_id"], "n_bytes": rows["data"].map(len), "kept": kept, "removed": removed})
 
-    return rows.join(marks, "row_key", "left").mapInPandas(cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,until:long>>")
+    result = "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,until:long>>"
+    unknown = rows.where("doc_id is null").select("doc_id", F.length("data").cast("long").alias("n_bytes"), F.col("data").alias("kept"), F.expr("cast(array() as array<struct<start:long,until:long>>)").alias("removed"))
+    return texts.join(marks, "doc_id", "left").mapInPandas(cut, result).unionByName(unknown)
 
 
 def repeat_digest(found: DataFrame) -> DataFrame:
