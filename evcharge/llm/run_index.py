@@ -116,8 +116,8 @@ class RunIndex:
 
         def ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             order = np.argsort(key)
-            rank = np.empty(len(key), np.int64)
-            rank[order] = np.cumsum(np.append(True, key[order][1:] != key[order][:-1]))
+            ordered, rank = key[order], np.empty(len(key), np.int64)
+            rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
             return order, rank
 
         key = letters
