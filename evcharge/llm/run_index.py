@@ -6,6 +6,9 @@ that several documents hold need comparing, and all passages of an anchor meet i
 one index. An index sorts the suffixes of its passages, keeps the transform as
 runs, and streams every passage through them backwards to learn where a match of
 ``min_bytes`` bytes starts and which document holds it first.
+
+A text that an earlier document holds whole needs no index: all its windows have
+an earlier holder. Only the first document with a text is searched.
 """
 
 from __future__ import annotations

@@ -41,7 +41,7 @@ def made_up_rows():
     rows = [(i, prose(rng.randint(0, 20)) + rng.choice(common) + prose(rng.randint(0, 20)) + rng.choice(common)) for i in range(0, 160, 2)]
     base = prose(200)
     rows += [(200 + i, base[:i * 13] + "#" + base[i * 13 + 1:]) for i in range(40)]
-    rows += [(300, "a" * 4000), (301, "b" + "a" * 300), (302, "ab" * 400), (303, "ba" * 200), (304, "a" * 49), (305, "a" * 50), (306, "\0" * 120), (307, "x" + "\0" * 60),
+    rows += [(300, "a" * 4000), (301, "b" + "a" * 300), (302, "ab" * 400), (303, "ba" * 200), (304, "a" * 49), (309, "a" * 49), (305, "a" * 50), (310, "a" * 50), (311, base), (311, "#" + base), (306, "\0" * 120), (307, "x" + "\0" * 60),
              (5, None), (7, ""), (None, base), (None, None), (4, base), (4, base + prose(30)), (210, base), (210, base)]
     return rows
 
