@@ -43,19 +43,29 @@ def hourly_demand(clean: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def fill_hours(hourly: DataFrame, keys: list[str], measures: list[str] = DEMAND_MEASURES) -> DataFrame:
-    """Add every missing hour between each series' first and last hour, with 0 measures."""
+    """Add every missing hour between each series' first and last hour, with 0 measures.
+
+    A series is one small row until its hours are generated, so the series are
+    dealt over all tasks first; else one task would generate them all.
+    """
     span = hourly.groupBy(*keys).agg(F.min("hour_ts").alias("first"), F.max("hour_ts").alias("last"))
+    if keys:
+        span = span.repartition(int(hourly.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     grid = span.select(*keys, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
     filled = grid.join(hourly, [*keys, "hour_ts"], "left")
     return filled.select(*keys, "hour_ts", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures])
 
 
 def with_positions(series: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``position`` (hours since the series' first hour) and ``n`` (series length) to a dense series."""
+    """Add ``position`` (hours since the series' first hour) and ``n`` (series length) to a dense series.
+
+    The spans, one row per series, are what is sent to every task: Spark takes
+    generated hours for as small as the rows they come from and would send those.
+    """
     span = series.groupBy(*keys).agg(F.min("hour_ts").alias("_first"), F.count(F.lit(1)).alias("n"))
     pos = ((F.unix_micros("hour_ts") - F.unix_micros("_first")) / F.lit(US_PER_HOUR)).cast("long")
     if keys:
-        out = series.join(span, keys)
+        out = series.join(F.broadcast(span), keys)
     else:
         first = span.select(F.struct("_first", "n")).scalar()
         out = series.withColumn("_first", first["_first"]).withColumn("n", first["n"])
