@@ -97,7 +97,8 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10,
                 yield pd.DataFrame({"query_id": np.repeat(wanted, [len(f[0]) for f in found]),
                                     "id": np.concatenate([f[0] for f in found]), "score": np.concatenate([f[1] for f in found])})
 
-    pairs = left.join(right, ["part", "dims"]).select("dims", "q_ids", "q_data", "c_ids", "c_data")
+    # Sent once to every group, the queries are many times larger than Spark expects, so they must not be broadcast.
+    pairs = left.join(right.hint("merge"), ["part", "dims"]).select("dims", "q_ids", "q_data", "c_ids", "c_data")
     found = pairs.mapInPandas(search, "query_id long, id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -34,6 +34,14 @@ def test_repeated_query_rows_count_once(spark):
     assert [r["id"] for r in got] == list(range(29, 19, -1))
 
 
+def test_queries_are_not_broadcast(spark, capsys):
+    rows = spark.range(40).selectExpr("id", "array(id, 1L) AS v")
+    found = vector_search.top_k_inner_products(rows.where("id < 4"), rows, 2, groups=50)
+    assert len(found.collect()) == 8
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def test_documents_reach_over_blocks_and_files(spark, tmp_path):
     rng = random.Random(4)
     docs = [[rng.randrange(1, 60000) for _ in range(rng.choice([0, 1, 3, 40, 900]))] for _ in range(60)]
