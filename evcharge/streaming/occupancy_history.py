@@ -26,7 +26,9 @@ from evcharge.functions.scoring import congestion_level
 from evcharge.functions.timecols import US_PER_HOUR
 from evcharge.session import ship_package
 
-CHANGE_SCHEMA = "station_id string, since long, until long, change int"
+EVENT_FIELDS = ["event_time", "event_id", "expected_end", "connection_time", "station_id"]
+CHANGE_FIELDS = ["station_id", "since", "until", "change"]
+CHANGE_SCHEMA = "station_id: string, since: long, until: long, change: int"
 STATE_SCHEMA = "newest string, stays string"
 INITIAL_SCHEMA = "session_id string, station_id string, connection_time timestamp, expected_end timestamp"
 
@@ -52,10 +54,8 @@ def _update_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     newest, stays = map(json.loads, state.get) if state.exists else (None, [])
     held, stations = list(stays), []
     for batch in batches:
-        columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist()
-                   for c in ("event_time", "event_id", "expected_end", "connection_time", "station_id")]
-        for values in zip(*columns):
-            event = [int(v) if isinstance(v, float) else v for v in values]
+        for row in map(json.loads, batch["row"].tolist()):
+            event = [row.get(c) for c in EVENT_FIELDS]
             _, event_id, until, since, station = event
             stay = [[station, since, until]] if None not in (station, since, until) and since < until else []
             if event_id is None:
@@ -68,17 +68,23 @@ def _update_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     changes = [(*s, -1) for s in held if s not in stays] + [(*s, 1) for s in stays if s not in held]
     # A station is part of the history from its first event on, even if no stay counts there.
     changes += [(s, None, None, 0) for s in dict.fromkeys(stations) if s is not None]
-    yield pd.DataFrame(changes, columns=["station_id", "since", "until", "change"]).astype({"since": "Int64", "until": "Int64"})
+    yield pd.DataFrame({"changes": [json.dumps([dict(zip(CHANGE_FIELDS, c)) for c in changes])]})
 
 
 def stay_changes(events: DataFrame, initial: DataFrame) -> DataFrame:
-    """Streaming changes of stays (station_id, since, until, change), times in epoch microseconds."""
+    """Streaming changes of stays (station_id, since, until, change), times in epoch microseconds.
+
+    There are as many groups as sessions, each with a few rows. Pandas spends far
+    more time on a column of such a group than on its values, so rows and changes
+    pass as one text column.
+    """
     ship_package(events.sparkSession)
     micros = [F.unix_micros(c).alias(c) for c in ("expected_end", "connection_time")]
-    fed = events.select("session_id", F.unix_micros("event_time").alias("event_time"), "event_id", *micros, "station_id")
-    stored = initial.select("session_id", F.lit(None).cast("long").alias("event_time"), F.lit(None).cast("long").alias("event_id"), *micros, "station_id")
-    return fed.unionByName(stored).groupBy("session_id").applyInPandasWithState(
-        _update_session, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    fed = events.select("session_id", F.to_json(F.struct(F.unix_micros("event_time").alias("event_time"), "event_id", *micros, "station_id")).alias("row"))
+    stored = initial.select("session_id", F.to_json(F.struct(*micros, "station_id")).alias("row"))
+    changes = fed.unionByName(stored).groupBy("session_id").applyInPandasWithState(
+        _update_session, "changes string", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return changes.select(F.inline(F.from_json("changes", f"array<struct<{CHANGE_SCHEMA}>>")))
 
 
 def hourly_changes(changes: DataFrame, start: Column, hours: int) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from evcharge.functions.timecols import timestamp_literal
 from evcharge.operators import occupancy
 from evcharge.plans import live
+from evcharge.streaming import occupancy_history as history
 from evcharge.streaming.live_state import (
     latest_lists,
     live_station_state_batch,
@@ -85,6 +88,23 @@ def test_stream_on_odd_tables(spark, folder, tmp_path):
     assert rows(got) == rows(want)
 
 
+def test_a_session_passes_as_one_text_column():
+    """Each column costs Pandas far more than the few values of a session, so there is one in and one out."""
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, found = State(), []
+    plugged_in = {"expected_end": 90, "connection_time": 10, "station_id": "a"}
+    for row in (plugged_in, plugged_in | {"event_time": 5, "event_id": 1, "expected_end": 70}, {"event_time": 4, "event_id": 2, "station_id": "b"}):
+        (out,) = history._update_session(("s",), iter([pd.DataFrame({"row": [json.dumps(row)]})]), state)
+        assert out.shape == (1, 1)
+        found.append([tuple(c.values()) for c in json.loads(out.iat[0, 0])])
+    assert found == [[("a", 10, 90, 1)], [("a", 10, 90, -1), ("a", 10, 70, 1), ("a", None, None, 0)], [("b", None, None, 0)]]
+
+
 def test_occupancy_history_survives_shuffled_events_and_a_restart(spark, sf0001, tmp_path):
     """The whole feed in one batch gives the same history as shuffled files, each doubled, with a stop between."""
     start = timestamp_literal(live.FEED_START)
