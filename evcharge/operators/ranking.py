@@ -14,7 +14,7 @@ from evcharge.functions.rounding import round_half_even
 from evcharge.functions.scoring import congestion_level, parse_power_kw, queue_wait
 from evcharge.functions.text import blank_to_null
 from evcharge.session import reuse
-from evcharge.operators.spatial import stations_within, valid_point
+from evcharge.operators.spatial import best_within, stations_within, valid_point
 from evcharge.operators.stations import placeholder_availability
 
 
@@ -62,14 +62,13 @@ def recommend_stations(requests: DataFrame, stations: DataFrame, live: DataFrame
     # The scored station table feeds both the located and the unlocated branch.
     st = reuse(stations.filter(valid_point("latitude", "longitude")).select(
         "id", "latitude", "longitude", parse_power_kw(F.col("power_text")).alias("power_kw")
-    ).join(live.select("id", "occupancy_pct", "available", "active"), "id"))
+    ).join(live.select("id", "occupancy_pct", "available", "active"), "id").withColumn(
+        "worth", F.lit(100.0) - F.lit(0.4) * F.col("occupancy_pct") + F.lit(5.0) * F.col("available")
+        + F.least(F.col("power_kw") / 10.0, F.lit(10.0))))
 
     def scored(df):
         return df.withColumn(
-            "score",
-            round_half_even(
-                F.lit(100.0) - F.lit(0.4) * F.col("occupancy_pct") + F.lit(5.0) * F.col("available")
-                + F.least(F.col("power_kw") / 10.0, F.lit(10.0)) - F.lit(0.5) * F.col("travel"), 1),
+            "score", round_half_even(F.col("worth") - F.lit(0.5) * F.col("travel"), 1),
         ).withColumn(
             "wait_minutes", queue_wait(F.col("active"), F.col("available"), 10).cast("int")
         ).withColumn("level", congestion_level(F.col("occupancy_pct")))
@@ -77,8 +76,9 @@ def recommend_stations(requests: DataFrame, stations: DataFrame, live: DataFrame
     cols = ["request_id", "rank", "id", "distance", "travel", "power_kw", "occupancy_pct", "available",
             "wait_minutes", "level", "score"]
     # Cells about as wide as the search radius keep each request to a few cells.
-    pairs = stations_within(located_requests(requests, max_km + 0.005), st, radius_col="radius",
-                            cell_deg=max(0.2, round(max_km / 111.0, 1)))
+    # Half a point per minute at 1.5 minutes per km; rounding distance, travel and score moves a score by under 0.08.
+    pairs = best_within(located_requests(requests, max_km + 0.005), st, k, per_km=0.75, slack=0.08, radius_col="radius",
+                        cell_deg=max(0.2, round(max_km / 111.0, 1)))
     near = scored(pairs.withColumn("distance", round_half_even(F.col("distance_km"), 2))
                   .filter(F.col("distance") <= max_km)
                   .withColumn("travel", round_half_even(F.col("distance") * 1.5, 1)))

@@ -12,11 +12,16 @@ not with the product of the table sizes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from evcharge.functions.geo import EARTH_RADIUS_KM, haversine_km, segment_distance_deg
+from evcharge.session import ship_package
 
 DEFAULT_CELL_DEG = 0.2
 _EPS_DEG = 1e-9
@@ -73,6 +78,13 @@ def valid_point(lat: str, lng: str) -> Column:
     return F.col(lat).isNotNull() & F.col(lng).isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
 
 
+def origin_cells(origins: DataFrame, radius_col: str, cell_deg: float) -> DataFrame:
+    """Each usable origin once for every grid cell that its search circle may touch."""
+    o = origins.filter(valid_point("lat", "lng") & F.col(radius_col).isNotNull())
+    rows, cols = circle_cells(F.col("lat"), F.col("lng"), F.col(radius_col), cell_deg)
+    return o.withColumn("cell_r", F.explode(rows)).withColumn("cell_c", F.explode(cols))
+
+
 def stations_within(origins: DataFrame, stations: DataFrame, radius_col: str = "radius_km",
                     cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     """All (origin, station) pairs with haversine distance <= the origin's radius.
@@ -81,15 +93,75 @@ def stations_within(origins: DataFrame, stations: DataFrame, radius_col: str = "
     and longitude. The result keeps every column of both sides and adds
     ``distance_km`` (unrounded). The comparison includes the bound.
     """
-    o = origins.filter(valid_point("lat", "lng") & F.col(radius_col).isNotNull())
-    rows, cols = circle_cells(F.col("lat"), F.col("lng"), F.col(radius_col), cell_deg)
-    o = o.withColumn("cell_r", F.explode(rows)).withColumn("cell_c", F.explode(cols))
+    o = origin_cells(origins, radius_col, cell_deg)
     s = station_cells(stations.filter(valid_point("latitude", "longitude")), cell_deg)
     d = haversine_km(F.col("lat"), F.col("lng"), F.col("latitude"), F.col("longitude"))
     return (o.join(s, ["cell_r", "cell_c"]).drop("cell_r", "cell_c")
             .withColumn("distance_km", d).filter(F.col("distance_km") <= F.col(radius_col)))
 
 
+def _blocks(cells: DataFrame, name: str, size: int) -> DataFrame:
+    """The rows of each grid cell as arrays of about ``size`` rows, so a busy cell has many."""
+    keys, columns = ["cell_r", "cell_c"], [c for c in cells.columns if c not in ("cell_r", "cell_c")]
+    parts = cells.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
+    return cells.join(parts, keys).groupBy(*keys, F.pmod(F.xxhash64(*columns), "parts").alias("part")).agg(
+        F.collect_list(F.struct(*columns)).alias(name)).drop("part")
+
+
+def _unit_vectors(lat: pa.Array, lng: pa.Array) -> np.ndarray:
+    lat, lng = (np.radians(c.to_numpy(zero_copy_only=False)) for c in (lat, lng))
+    return np.column_stack((np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)))
+
+
+def best_within(origins: DataFrame, stations: DataFrame, k: int, per_km: float = 1.0, slack: float = 0.0,
+                radius_col: str = "radius_km", cell_deg: float = DEFAULT_CELL_DEG, key: str = "request_id") -> DataFrame:
+    """The pairs of ``stations_within`` that can be among an origin's ``k`` best, and few others.
+
+    A station's value for an origin is its ``worth`` less ``per_km`` for each km
+    between them. Callers rank the pairs by a score of their own, ties by station
+    id; ``slack`` is how far that score may lie from the value, as by rounding.
+    Blocks of origins meet blocks of stations of the same grid cell, dealt evenly
+    over the tasks, and only pairs near a block's ``k`` best values leave a task.
+    The result is dealt by ``key``, the origins' id, over as many tasks.
+    """
+    # Of stations alike in place and worth only the first k can be chosen.
+    alike = Window.partitionBy("latitude", "longitude", "worth").orderBy("id")
+    s = (stations.filter(valid_point("latitude", "longitude")).withColumn("_nth", F.row_number().over(alike))
+         .filter(F.col("_nth") <= k).drop("_nth"))
+    margin_km = 0.001  # far above the error of distances from unit vectors
+
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for near, there in zip(batch.column("origins"), batch.column("stations")):
+                near, there = pa.RecordBatch.from_struct_array(near.values), pa.RecordBatch.from_struct_array(there.values)
+                places = _unit_vectors(there["latitude"], there["longitude"]).T
+                worth = np.nan_to_num(there["worth"].cast(pa.float64()).to_numpy(zero_copy_only=False), nan=-np.inf, posinf=np.inf, neginf=-np.inf)
+                for start in range(0, near.num_rows, 128):
+                    some = near.slice(start, 128)
+                    chord = np.sqrt(np.maximum(2 - 2 * (_unit_vectors(some["lat"], some["lng"]) @ places), 0))
+                    km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chord / 2, 1))
+                    radius = some[radius_col].cast(pa.float64()).to_numpy(zero_copy_only=False)[:, None]
+                    value = worth - per_km * km
+                    least = np.full((some.num_rows, 1), -np.inf)
+                    if there.num_rows > k:
+                        sure = np.where(km <= radius - margin_km, value, -np.inf)
+                        least = np.partition(sure, -k, axis=1)[:, [-k]]
+                    rows, found = np.nonzero((km <= radius + margin_km) & (value >= least - 2 * (slack + per_km * margin_km)))
+                    yield pa.RecordBatch.from_arrays(some.take(pa.array(rows)).columns + there.take(pa.array(found)).columns,
+                                                     names=some.schema.names + there.schema.names)
+
+    spark = origins.sparkSession
+    ship_package(spark)
+    blocks = _blocks(origin_cells(origins, radius_col, cell_deg), "origins", 8192).join(
+        _blocks(station_cells(s, cell_deg), "stations", 8192), ["cell_r", "cell_c"]).select("origins", "stations")
+    # Blocks are few and small but hold much work, so their number of tasks does not follow their size.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    schema = T.StructType(origins.schema.fields + s.schema.fields)
+    d = haversine_km(F.col("lat"), F.col("lng"), F.col("latitude"), F.col("longitude"))
+    return blocks.repartition(tasks).mapInArrow(leading, schema).withColumn("distance_km", d).filter(
+        F.col("distance_km") <= F.col(radius_col)).repartition(tasks, key)
+
+
 def stations_in_boxes(boxes: DataFrame, stations: DataFrame, cell_deg: float = 0.5, across: int = 8) -> DataFrame:
     """(box, station) pairs with the station inside the box, bounds inclusive.
 

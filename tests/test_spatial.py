@@ -38,6 +38,25 @@ def points():
     return stations, origins
 
 
+@pytest.mark.parametrize("k", [1, 8])
+def test_best_stations_hold_every_first_k_and_few_others(spark, points, k):
+    stations, origins = points
+    # Copies of one place, and a station without a worth, which ranks last.
+    placed = [(i, lat, lng, float(i % 7)) for i, lat, lng in stations] + [(2000 + i, 19.0, 73.0, 3.0) for i in range(50)] + [(3000, 19.0, 73.0, None)]
+    st = spark.createDataFrame(placed, "id long, latitude double, longitude double, worth double")
+    og = spark.createDataFrame([(*o[:3], o[3] or 10.0) for o in origins], "request_id long, lat double, lng double, radius_km double")
+    rows = spatial.best_within(og, st, k, per_km=0.5).collect()
+    got = {(r.request_id, r.id) for r in rows}
+    assert len(got) == len(rows)
+    most = 0
+    for o in origins:
+        near = sorted((worth is None, -((worth or 0) - 0.5 * d), i) for i, lat, lng, worth in placed if (d := hav(o[1], o[2], lat, lng)) <= (o[3] or 10.0))
+        assert {(o[0], i) for *_, i in near[:k]} <= got
+        most = max(most, sum(r.request_id == o[0] for r in rows))
+    cells = 16
+    assert most <= cells * (k + 1)
+
+
 def test_radius_join_matches_brute_force(spark, points):
     stations, origins = points
     st = spark.createDataFrame(stations, "id long, latitude double, longitude double")
