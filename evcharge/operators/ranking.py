@@ -104,7 +104,8 @@ def rank_smart_routes(requests: DataFrame, stations: DataFrame, routes: DataFram
     station) or 2.5 minutes per rounded km. Occupancy comes from the live
     snapshot of the linked session station, else a default percentage.
     """
-    pairs = candidate_pairs(requests, stations)
+    places = stations.select("id", "latitude", "longitude", F.lit(0.0).alias("worth"))
+    pairs = best_within(located_requests(requests), places, shortlist, radius_col="radius").select("request_id", "id", "distance_km")
     wn = Window.partitionBy("request_id").orderBy("distance_km", "id")
     near = pairs.withColumn("rn", F.row_number().over(wn)).filter(F.col("rn") <= shortlist)
     route = (routes.filter(F.col("request_id").isNotNull() & F.col("station_ref").isNotNull())
@@ -113,7 +114,8 @@ def rank_smart_routes(requests: DataFrame, stations: DataFrame, routes: DataFram
     st = stations.select("id", "charger_type", blank_to_null(F.col("station_id")).alias("link"))
     snap = snapshot.select(F.col("station_id").alias("link"), F.col("occupancy_pct").alias("snap_pct"),
                            F.col("total").alias("snap_total"))
-    j = near.join(route, ["request_id", "id"], "left").join(st, "id", "left").join(snap, "link", "left")
+    # Stations meet the snapshot first: many have no link, and their pairs would all meet in one task.
+    j = near.join(route, ["request_id", "id"], "left").join(st.join(snap, "link", "left"), "id", "left")
     distance = round_half_even(F.col("distance_km"), 2)
     has_route = F.col("r.duration_s").isNotNull()
     drive = F.when(has_route, round_half_even(F.col("r.duration_s") / 60.0, 1)).otherwise(F.lit(2.5) * F.col("distance"))
