@@ -9,7 +9,7 @@ corrects hours written long before, and a batch replayed after a failure
 overwrites its own changes. An hour's occupancy is the sum of its changes.
 
 A session's state is never dropped, because an event may be late by any time; it
-is one small row per session.
+is one small entry per session.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ from evcharge.session import ship_package
 EVENT_FIELDS = ["event_time", "event_id", "expected_end", "connection_time", "station_id"]
 CHANGE_FIELDS = ["station_id", "since", "until", "change"]
 CHANGE_SCHEMA = "station_id: string, since: long, until: long, change: int"
-STATE_SCHEMA = "newest string, stays string"
+STATE_SCHEMA = "sessions string"
+# A million sessions are about 60 a group.
+GROUPS = 16384
 INITIAL_SCHEMA = "session_id string, station_id string, connection_time timestamp, expected_end timestamp"
 
 
@@ -50,39 +52,46 @@ def _rank(event: list) -> list:
 
 
 def _update_session(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a session's new rows; emit its stays that ended to count with -1 and the new ones with +1."""
-    newest, stays = map(json.loads, state.get) if state.exists else (None, [])
-    held, stations = list(stays), []
+    """Take in new rows of a group of sessions; emit stays that ended to count with -1 and the new ones with +1."""
+    sessions = {session: (newest, stays) for session, newest, stays in json.loads(state.get[0])} if state.exists else {}
+    held, stations = {}, {}
     for batch in batches:
         for row in map(json.loads, batch["row"].tolist()):
-            event = [row.get(c) for c in EVENT_FIELDS]
+            session, event = row.get("session_id"), [row.get(c) for c in EVENT_FIELDS]
+            newest, stays = sessions.get(session, (None, []))
+            held.setdefault(session, stays)
             _, event_id, until, since, station = event
             stay = [[station, since, until]] if None not in (station, since, until) and since < until else []
             if event_id is None:
                 stays = stays + [s for s in stay if s not in stays] if newest is None else stays
-                continue
-            stations.append(station)
-            if newest is None or _rank(event) > _rank(newest):
-                newest, stays = event, stay
-    state.update((json.dumps(newest), json.dumps(stays)))
-    changes = [(*s, -1) for s in held if s not in stays] + [(*s, 1) for s in stays if s not in held]
+            else:
+                stations[station] = None
+                if newest is None or _rank(event) > _rank(newest):
+                    newest, stays = event, stay
+            sessions[session] = newest, stays
+    state.update((json.dumps([(session, *known) for session, known in sessions.items()]),))
+    changes = []
+    for session, before in held.items():
+        stays = sessions[session][1]
+        changes += [(*s, -1) for s in before if s not in stays] + [(*s, 1) for s in stays if s not in before]
     # A station is part of the history from its first event on, even if no stay counts there.
-    changes += [(s, None, None, 0) for s in dict.fromkeys(stations) if s is not None]
+    changes += [(s, None, None, 0) for s in stations if s is not None]
     yield pd.DataFrame({"changes": [json.dumps([dict(zip(CHANGE_FIELDS, c)) for c in changes])]})
 
 
 def stay_changes(events: DataFrame, initial: DataFrame) -> DataFrame:
     """Streaming changes of stays (station_id, since, until, change), times in epoch microseconds.
 
-    There are as many groups as sessions, each with a few rows. Pandas spends far
-    more time on a column of such a group than on its values, so rows and changes
-    pass as one text column.
+    Pandas spends far more time on a group, and on each of its columns, than on a
+    session's few values. Sessions are therefore kept in ``GROUPS`` groups by the
+    hash of their id, and rows and changes pass as one text column.
     """
     ship_package(events.sparkSession)
     micros = [F.unix_micros(c).alias(c) for c in ("expected_end", "connection_time")]
-    fed = events.select("session_id", F.to_json(F.struct(F.unix_micros("event_time").alias("event_time"), "event_id", *micros, "station_id")).alias("row"))
-    stored = initial.select("session_id", F.to_json(F.struct(*micros, "station_id")).alias("row"))
-    changes = fed.unionByName(stored).groupBy("session_id").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("session_id"), F.lit(GROUPS)).alias("sessions")
+    fed = events.select(group, F.to_json(F.struct("session_id", F.unix_micros("event_time").alias("event_time"), "event_id", *micros, "station_id")).alias("row"))
+    stored = initial.select(group, F.to_json(F.struct("session_id", *micros, "station_id")).alias("row"))
+    changes = fed.unionByName(stored).groupBy("sessions").applyInPandasWithState(
         _update_session, "changes string", STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     return changes.select(F.inline(F.from_json("changes", f"array<struct<{CHANGE_SCHEMA}>>")))
 

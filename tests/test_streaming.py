@@ -105,6 +105,22 @@ def test_a_session_passes_as_one_text_column():
     assert found == [[("a", 10, 90, 1)], [("a", 10, 90, -1), ("a", 10, 70, 1), ("a", None, None, 0)], [("b", None, None, 0)]]
 
 
+def test_sessions_of_one_group_are_kept_apart(spark, monkeypatch, tmp_path):
+    """With a single group every session still has its own newest event; groups do not grow in number with sessions."""
+    monkeypatch.setattr(history, "GROUPS", 1)
+    at = lambda hour: f"timestamp'2024-12-18 0{hour}:00:00'"
+    event = "session_id string, station_id string, event_id long, event_time timestamp, connection_time timestamp, expected_end timestamp"
+    rows = [f"select '{s}' session_id, 'a' station_id, {i}L event_id, {at(i)} event_time, {at(0)} connection_time, {at(until)} expected_end"
+            for s, i, until in (("x", 1, 4), ("x", 2, 3), ("y", 1, 2))]
+    spark.sql(" union all ".join(rows)).write.parquet(str(tmp_path / "feed"))
+    events, start = spark.readStream.schema(event).parquet(str(tmp_path / "feed")), timestamp_literal(live.FEED_START)
+    initial = spark.sql(f"select 'z' session_id, 'a' station_id, {at(0)} connection_time, {at(1)} expected_end")
+    history.run_occupancy_history(spark, events, initial, start, 5, str(tmp_path / "work"))
+    changes = spark.read.parquet(str(tmp_path / "work" / "changes"))
+    counts = changes.filter("hour_ts is not null").groupBy("hour_ts").agg(F.sum("change").alias("n")).orderBy("hour_ts")
+    assert [r.n for r in counts.collect() if r.n] == [3, 2, 1]
+
+
 def test_occupancy_history_survives_shuffled_events_and_a_restart(spark, sf0001, tmp_path):
     """The whole feed in one batch gives the same history as shuffled files, each doubled, with a stop between."""
     start = timestamp_literal(live.FEED_START)
