@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -68,3 +69,30 @@ def test_matches_name_the_first_holder():
             assert first == min(holders, default=run_index.NO_DOC)
     copies = run_index.RunIndex([b"the quick brown fox %d" % i for i in range(1000, 1900)], np.arange(900), 10)
     assert len(copies.start) < 900 * 23 / 4  # copies share their runs
+
+
+@pytest.mark.parametrize("copies", [1, 40])
+def test_suffixes_are_in_order(copies):
+    rng = np.random.default_rng(5)
+    for kinds in (2, 30, 256):
+        passages = [rng.integers(0, kinds, rng.integers(1, 70), dtype=np.uint8).tobytes() for _ in range(30)] * copies
+        suffixes = [tuple(b + 1 for b in p[i:]) for p in passages for i in range(len(p) + 1)]
+        letters = np.array([s[0] if s else 0 for s in suffixes])
+        order, same = run_index.RunIndex._sorted_suffixes(letters, np.array([len(s) for s in suffixes]), 71, 50)
+        assert order.tolist() == sorted(range(len(suffixes)), key=lambda i: suffixes[i])
+        starts = [suffixes[i][:50] for i in order]
+        assert same.tolist() == [False] + [a == b for a, b in zip(starts, starts[1:])]
+
+
+def test_texts_move_by_document_alone(spark):
+    """Else a join by document and text would send all texts over the network once more."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(i, "the same long line of text in every document, " * 2 + str(i % 3)) for i in range(9)], "doc_id long, text string")
+        found = run_index.without_long_repeats(docs)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(doc_id" in plan and not re.search(r"hashpartitioning\(doc_id#\d+L?, text_hash", plan)
+        assert found.count() == 9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
