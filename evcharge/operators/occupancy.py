@@ -133,24 +133,15 @@ def _hour_buckets(sessions: DataFrame) -> DataFrame:
     )
 
 
-def active_at(sessions: DataFrame, instants: DataFrame, instant_col: str = "instant",
-              by_station: bool = False) -> DataFrame:
-    """Pairs (instant row, session row) with connection <= instant < disconnect.
-
-    Equi-join on the hour bucket (and on station when ``by_station``), then the
-    exact interval test. Both inputs keep all their columns. Without a station
-    to join on, each hour's sessions are dealt over ``HOUR_SHARES`` tasks and
-    its instants go to all of them, so a peak hour is not one task's work.
+def active_at(sessions: DataFrame, instants: DataFrame, instant_col: str = "instant") -> DataFrame:
+    """Pairs (instant row, session row) of a station with connection <= instant < disconnect.
+
+    Equi-join on station and hour bucket, then the exact interval test. Both
+    inputs keep all their columns.
     """
-    sess = _hour_buckets(sessions)
     inst = instants.withColumn("bucket", epoch_hour(F.col(instant_col)))
-    keys = ["bucket", "station_id"]
-    if not by_station:
-        keys = ["bucket", "share"]
-        sess = sess.withColumn("share", F.pmod(F.xxhash64("station_id", "connection_time"), F.lit(HOUR_SHARES)).cast("int"))
-        inst = inst.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOUR_SHARES - 1))))
     cond = (F.col("connection_time") <= F.col(instant_col)) & (F.col(instant_col) < F.col("disconnect_time"))
-    return inst.join(sess, on=keys, how="inner").filter(cond).drop("bucket", "share")
+    return inst.join(_hour_buckets(sessions), on=["bucket", "station_id"], how="inner").filter(cond).drop("bucket")
 
 
 def request_instants(requests: DataFrame) -> DataFrame:
@@ -158,17 +149,35 @@ def request_instants(requests: DataFrame) -> DataFrame:
     return requests.withColumn("instant", F.coalesce(F.col("arrival_time"), F.col("requested_at")))
 
 
+def _hourly_loads(sessions: DataFrame, hours: DataFrame) -> DataFrame:
+    """(bucket, station_id, since, until, active_sessions): the stretches of the given epoch hours in which a station's load stays the same and is not zero."""
+    hour = lambda n: F.timestamp_micros((F.col("bucket") + n) * US_PER_HOUR)
+    events = _hour_buckets(sessions).join(hours, "bucket", "left_semi").select("bucket", "station_id", F.inline(F.array(
+        F.struct(F.greatest("connection_time", hour(0)).alias("since"), F.lit(1).alias("change")),
+        F.struct(F.least("disconnect_time", hour(1)).alias("since"), F.lit(-1).alias("change")))))
+    order = Window.partitionBy("bucket", "station_id").orderBy("since")
+    return events.groupBy("bucket", "station_id", "since").agg(F.sum("change").alias("change")).select(
+        "bucket", "station_id", "since", F.lead("since").over(order).alias("until"), F.sum("change").over(order).alias("active_sessions")).filter("active_sessions > 0")
+
+
 def occupancy_at_instants(sessions: DataFrame, requests: DataFrame) -> DataFrame:
-    """Sessions plugged in at each request's instant, per station; idle stations are absent."""
+    """Sessions plugged in at each request's instant, per station; idle stations are absent.
+
+    The result has a row for every request and station in use, so it outgrows
+    both tables. The loads of the stations are counted first; then each row of
+    the result comes from one match and is neither moved nor grouped again. Each
+    hour's stations are dealt over ``HOUR_SHARES`` tasks and its instants go to
+    all of them, so a peak hour is not one task's work.
+    """
     sess = sessions.filter(
         F.col("station_id").isNotNull() & F.col("connection_time").isNotNull() & F.col("disconnect_time").isNotNull()
     ).select("station_id", "connection_time", "disconnect_time")
-    inst = request_instants(requests).select("request_id", "instant")
-    return (
-        active_at(sess, inst)
-        .groupBy("request_id", "instant", "station_id")
-        .agg(F.count(F.lit(1)).alias("active_sessions"))
-    )
+    inst = request_instants(requests).groupBy("request_id", "instant").agg(F.count(F.lit(1)).alias("copies")).withColumn("bucket", epoch_hour(F.col("instant")))
+    hours = request_instants(requests).select(epoch_hour(F.col("instant")).alias("bucket")).distinct()
+    loads = _hourly_loads(sess, hours).withColumn("share", F.pmod(F.xxhash64("station_id"), F.lit(HOUR_SHARES)).cast("int"))
+    inst = inst.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HOUR_SHARES - 1))))
+    return inst.join(loads, ["bucket", "share"]).filter("since <= instant and instant < until").select(
+        "request_id", "instant", "station_id", (F.col("active_sessions") * F.col("copies")).alias("active_sessions"))
 
 
 def wait_times(sessions: DataFrame, requests: DataFrame, busy_minutes: float = 5.0) -> DataFrame:
@@ -182,8 +191,7 @@ def wait_times(sessions: DataFrame, requests: DataFrame, busy_minutes: float = 5
     ).select("station_id", "connection_time", "disconnect_time")
     reqs = request_instants(requests).select("request_id", "station_id", "arrival_time", "instant")
     first_free = (
-        active_at(sess, reqs.filter(F.col("station_id").isNotNull()).select("request_id", "station_id", "instant"),
-                  by_station=True)
+        active_at(sess, reqs.filter(F.col("station_id").isNotNull()).select("request_id", "station_id", "instant"))
         .groupBy("request_id").agg(F.min("disconnect_time").alias("first_free"))
     )
     w = F.coalesce(minutes_between(F.col("instant"), F.col("first_free")), F.lit(0.0))

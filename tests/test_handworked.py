@@ -87,6 +87,20 @@ def test_occupancy_at_nine(spark, day):
     assert got == {"A": 2, "B": 2}
 
 
+def test_occupancy_of_repeated_rows_and_full_hours(spark):
+    schema = "station_id string, connection_time timestamp, disconnect_time timestamp"
+    stays = [("A", at("08:10"), at("10:00")), ("A", at("08:10"), at("10:00")), ("A", at("09:00"), at("09:30")), ("B", at("09:30"), at("09:30")),
+             ("B", at("09:30"), at("11:45")), ("B", at("10:00"), at("09:00")), (None, at("08:00"), at("12:00")), ("C", None, at("12:00"))]
+    asked = [(1, "08:10"), (1, "08:10"), (2, "09:00"), (3, "09:30"), (4, "10:00"), (None, "09:29"), (5, "11:45"), (6, "08:09")]
+    requests = spark.createDataFrame([(i, at(t), None) for i, t in asked], "request_id long, requested_at timestamp, arrival_time timestamp")
+    found = occupancy.occupancy_at_instants(spark.createDataFrame(stays, schema), requests)
+    assert {(r.request_id, r.station_id): r.active_sessions for r in found.collect()} == {
+        (1, "A"): 4, (2, "A"): 3, (3, "A"): 2, (3, "B"): 1, (4, "B"): 1, (None, "A"): 3}
+    # The matches are the result: nothing moves or groups them.
+    after_join = found._jdf.queryExecution().executedPlan().toString().split("Join")[0]
+    assert "Exchange" not in after_join and "Aggregate" not in after_join
+
+
 def test_wait_times_at_station_a(spark, day):
     reqs = spark.createDataFrame(
         [(i, at(t), "A", at(t)) for i, t in enumerate(["09:00", "09:15", "09:20", "10:30"])],
