@@ -163,12 +163,13 @@ class Aligner:
 
 
 def aligned_blocks(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
-    """Blocks of documents (block, docs, pairs, held_by, slots, links).
+    """Blocks of documents (block, doc, slots, links, slot, pair, held_by): a row per document and one per distinct id pair of a block.
 
-    ``pairs`` are the block's distinct id pairs (A id times B's vocabulary size
-    plus B id) and ``held_by`` says how many of its documents hold each.
-    ``slots`` and ``links`` list, document by document, which pairs it holds and
-    how often.
+    Rows of documents have ``doc`` and list in ``slots`` and ``links`` which
+    pairs of the block it holds and how often. Rows of pairs have the pair's
+    ``slot``, the ``pair`` itself (A id times B's vocabulary size plus B id) and
+    by how many documents of the block it is ``held_by``. No row is as large as
+    a block, so readers that take many rows at once need little memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(files)
 
@@ -177,22 +178,28 @@ def aligned_blocks(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         ids, texts, size = [], [], 0
 
-        def finished() -> pd.DataFrame:
-            return pd.DataFrame({"block": [block], **aligner.block(ids, texts)})
+        def finished() -> Iterator[pd.DataFrame]:
+            found = aligner.block(ids, texts)
+            (docs,), (pairs,), (held_by,), (slots,), (links,) = (found[c] for c in ("docs", "pairs", "held_by", "slots", "links"))
+            cuts = np.cumsum([d["n_pairs"] for d in docs])[:-1]
+            yield pd.DataFrame({"block": block, "doc": docs, "slots": pd.Series(np.split(slots, cuts), dtype=object), "links": pd.Series(np.split(links, cuts), dtype=object),
+                                "slot": None, "pair": None, "held_by": None})
+            if len(pairs):
+                yield pd.DataFrame({"block": block, "doc": None, "slots": None, "links": None, "slot": np.arange(len(pairs)), "pair": pairs, "held_by": held_by})
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
                 if ids and size + len(text) > BLOCK_CHARS:
-                    yield finished()
+                    yield from finished()
                     ids, texts, size, block = [], [], 0, block + 1
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
                 texts.append(text)
                 size += len(text)
         if ids:
-            yield finished()
+            yield from finished()
 
     rows = with_workers(docs).select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return rows.mapInPandas(run, f"block long, docs array<struct<{DOC.replace(' ', ':').replace(',:', ',')}>>, pairs array<long>, held_by array<int>, slots array<int>, links array<long>")
+    return rows.mapInPandas(run, f"block long, doc struct<{DOC.replace(' ', ':').replace(',:', ',')}>, slots array<int>, links array<long>, slot int, pair long, held_by int")
 
 
 def align_tokens(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
@@ -209,26 +216,21 @@ def align_tokens(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
     """
     blocks = stored(aligned_blocks(docs, files), "token-blocks")
     size = sentencepiece.SentencePieceProcessor(model_proto=files.pieces).get_piece_size()
-    pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "held_by")).alias("slot", "p")).select("block", "slot", F.col("p.pairs").alias("pair"), F.col("p.held_by").alias("held_by"))
+    pairs = blocks.where("pair is not null").select("block", "slot", "pair", "held_by")
     counts = stored(pairs.groupBy("pair").agg(F.sum("held_by").alias("count")).withColumn("a", F.floor(F.col("pair") / size)), "pair-counts")
     highest = counts.groupBy("a").agg(F.max("count").alias("highest"))
     known = counts.join(highest, "a").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    looked_up = pairs.join(known, "pair").groupBy("block").agg(F.collect_list(F.struct("slot", "count", "best")).alias("known")).select(
-        F.col("block").alias("of"), F.col("known.slot").alias("at"), F.col("known.count").alias("count"), F.col("known.best").alias("best"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for docs_of, slots, links, at, count, best in batch.itertuples(index=False):
-                found = pd.DataFrame(list(docs_of))
-                sums = np.zeros((2, len(found)), np.int64)
-                if at is not None:
-                    of_pair = np.zeros((2, len(at)), np.int64)
-                    of_pair[0, at], of_pair[1, at] = best, count
-                    totals = np.concatenate((np.zeros((2, 1), np.int64), np.cumsum(of_pair[:, slots] * links, axis=1)), axis=1)
-                    ends = np.cumsum(found["n_pairs"].to_numpy())
-                    sums = totals[:, ends] - totals[:, ends - found["n_pairs"].to_numpy()]
-                found["n_best"], found["count_sum"] = sums
-                yield found.drop(columns="n_pairs")
-
-    joined = blocks.join(looked_up, F.col("block") == F.col("of"), "left").select("docs", "slots", "links", "at", "count", "best")
-    return joined.mapInPandas(run, DOC.replace(", n_pairs int", ", n_best long, count_sum long"))
+    looked_up = pairs.join(known, "pair").select(F.col("block").alias("of"), "slot", "count", "best")
+
+    def run(found: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        of_pair = np.zeros((2, len(known)), np.int64)
+        of_pair[:, known["slot"].to_numpy(np.int64)] = known["best"], known["count"]
+        slots, links = (np.concatenate(found[c].tolist()).astype(np.int64) for c in ("slots", "links"))
+        totals = np.concatenate((np.zeros((2, 1), np.int64), np.cumsum(of_pair[:, slots] * links, axis=1)), axis=1)
+        ends = np.cumsum(found["n_pairs"].to_numpy())
+        found["n_best"], found["count_sum"] = totals[:, ends] - totals[:, ends - found["n_pairs"].to_numpy()]
+        return found.drop(columns=["block", "n_pairs", "slots", "links"])
+
+    # Blocks reach a worker one at a time.
+    documents = blocks.where("doc is not null").select("block", "doc.*", "slots", "links")
+    return documents.groupBy("block").cogroup(looked_up.groupBy("of")).applyInPandas(run, DOC.replace(", n_pairs int", ", n_best long, count_sum long"))

@@ -79,6 +79,16 @@ def test_alignment_equals_plain_version(spark, files, monkeypatch, block_chars):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
 
 
+def test_no_row_holds_a_whole_block(spark, files):
+    texts = ["one two three", "two three four", "", "unaligned tokenisation"]
+    rows = token_alignment.aligned_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), files).collect()
+    docs, pairs = [r for r in rows if r["doc"]], [r for r in rows if not r["doc"]]
+    assert [r["doc"]["doc_id"] for r in docs] == [0, 1, 2, 3] and len({r["block"] for r in rows}) == 1
+    assert [len(r["slots"]) for r in docs] == [r["doc"]["n_pairs"] for r in docs]
+    assert sorted(r["slot"] for r in pairs) == sorted({s for r in docs for s in r["slots"]})
+    assert sum(r["held_by"] for r in pairs) == sum(len(r["slots"]) for r in docs)
+
+
 def test_empty_table(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.align_tokens(docs, files).count() == 0
