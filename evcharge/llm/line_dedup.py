@@ -20,10 +20,11 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
-from evcharge.llm.common import stored, whole_text, with_workers
+from evcharge.llm.common import sliced, stored, whole_text, with_workers
 
 PIECE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 SHORT = 4
+SLICE_CHARS = 1 << 20
 
 
 def split_lines(text: str) -> list[str]:
@@ -78,7 +79,7 @@ def text_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches, "text", SLICE_CHARS):
             ids, counts, keys, nth, words, runs = [], [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"]):
                 lines = split_lines(text)
