@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from evcharge.session import new_work_path, ship_package
 
@@ -14,13 +15,15 @@ from evcharge.session import new_work_path, ship_package
 ASCII_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write an intermediate as Parquet in the shared work folder and read it back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor. With
+    ``large_rows`` the size of a page is looked at after every row, not only
+    after a hundred, so that a page never holds many rows of megabytes each.
     """
     path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.page.size.row.check.min": 1} if large_rows else {}).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -34,6 +37,21 @@ def without_ids(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     return docs.join(gone, F.col("doc_id") == F.col("__gone"), "left_anti")
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "2m") -> Iterator[None]:
+    """While it is open, queries that run hand rows to Python workers in batches of about ``size``.
+
+    A batch stands in memory several times on its way. The default counts rows, however long their texts are.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def with_workers(df: DataFrame) -> DataFrame:
     """The same frame, with this package importable in the session's Python workers."""
     ship_package(df.sparkSession)

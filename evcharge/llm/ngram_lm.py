@@ -17,13 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from evcharge.llm.common import ASCII_LOWER, hash_remainder, stored, whole_text, with_workers
+from evcharge.llm.common import ASCII_LOWER, hash_remainder, small_batches, stored, whole_text, with_workers
 
 END = xxhash.xxh64_intdigest(b"")  # the end of a text, also the context of its first word
-BLOCK_TOKENS, BLOCKS_PER_SHARD = 1_000_000, 4
+BLOCK_TOKENS, BLOCKS_PER_SHARD = 500_000, 4  # a worker holds one block or one shard at a time, many times over while it sorts
+TEXTS_AT_ONCE = 256
 BINS_PER_DECADE, LOWEST = 50, -10
 UNIGRAM, BIGRAM = 0, 1
 
@@ -53,22 +55,31 @@ def bigram_keys(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> np.
     return before * np.uint64(0x9E3779B97F4A7C15) + now
 
 
+def parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[dict]]:
+    """Up to ``size`` rows at a time, so that a batch's texts or blocks are not all copied into Python at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size).to_pylist()
+
+
 def text_blocks(docs: DataFrame, held_out_in: int) -> DataFrame:
     """Blocks of tokenised documents; role 0 is scored only, 1 tunes the weights, 2 and more only count."""
-    schema = "block string, role int, ids array<long>, sizes binary, words binary, tokens binary"
+    schema = pa.schema([("block", pa.string()), ("role", pa.int32()), ("ids", pa.list_(pa.int64())), ("sizes", pa.binary()), ("words", pa.binary()), ("tokens", pa.binary())])
 
-    def block(role: int, ids: list, texts: list[np.ndarray]) -> pd.DataFrame:
+    def block(role: int, ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
         words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
-        return pd.DataFrame({"block": [uuid.uuid4().hex], "role": [role], "ids": [ids], "sizes": [pack(np.array([len(t) for t in texts], np.int32))],
-                             "words": [pack(words)], "tokens": [pack(tokens.astype(np.int32))]})
+        row = {"block": uuid.uuid4().hex, "role": role, "ids": ids, "sizes": pack(np.array([len(t) for t in texts], np.int32)),
+               "words": pack(words), "tokens": pack(tokens.astype(np.int32))}
+        return pa.RecordBatch.from_pylist([row], schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_blocks: dict[int, tuple[list, list, list[int]]] = {r: ([], [], [0]) for r in range(3)}
-        for batch in batches:
-            for doc_id, rest, text in zip(batch["doc_id"].astype(object), batch["rest"], batch["text"]):
+        for rows in parts(batches, TEXTS_AT_ONCE):
+            for row in rows:
+                rest = row["rest"]
                 ids, texts, size = open_blocks[min(rest, 2)]
-                ids.append(None if pd.isna(doc_id) else int(doc_id))
-                texts.append(text_tokens(text))
+                ids.append(row["doc_id"])
+                texts.append(text_tokens(row["text"]))
                 size[0] += len(texts[-1])
                 if size[0] >= BLOCK_TOKENS:
                     yield block(min(rest, 2), ids, texts)
@@ -78,7 +89,7 @@ def text_blocks(docs: DataFrame, held_out_in: int) -> DataFrame:
                 yield block(role, ids, texts)
 
     rows = with_workers(docs).select(F.col("doc_id").cast("long").alias("doc_id"), hash_remainder("doc_id", held_out_in).cast("int").alias("rest"), whole_text().alias("text"))
-    return rows.mapInPandas(run, schema)
+    return rows.mapInArrow(run, "block string, role int, ids array<long>, sizes binary, words binary, tokens binary")
 
 
 def corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
@@ -88,17 +99,18 @@ def corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
     the weights. distinct and tokens, on one row per shard, count its training n-grams.
     """
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("block", pa.string()), ("role", pa.int32()), ("kind", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(i << 64) // shards for i in range(shards)], np.uint64)
-        for batch in batches:
-            for row in batch.itertuples():
-                words, tokens = unpack(row.words, np.uint64), unpack(row.tokens, np.int32)
-                pairs = np.unique(bigram_keys(words, tokens, unpack(row.sizes, np.int32)), return_counts=True)
-                for kind, (keys, counts) in enumerate(((words, np.bincount(tokens, minlength=len(words))), pairs)):
-                    cuts = [*np.searchsorted(keys, edges), len(keys)]
-                    counts = counts.astype(np.int32)
-                    yield pd.DataFrame([(row.block, row.role, kind, s, pack(keys[a:b]), pack(counts[a:b]))
-                                        for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], columns=["block", "role", "kind", "shard", "keys", "counts"])
+        for (row,) in parts(batches, 1):
+            words, tokens = unpack(row["words"], np.uint64), unpack(row["tokens"], np.int32)
+            pairs = np.unique(bigram_keys(words, tokens, unpack(row["sizes"], np.int32)), return_counts=True)
+            for kind, (keys, counts) in enumerate(((words, np.bincount(tokens, minlength=len(words))), pairs)):
+                cuts = [*np.searchsorted(keys, edges), len(keys)]
+                counts = counts.astype(np.int32)
+                yield pa.RecordBatch.from_pylist([{"block": row["block"], "role": row["role"], "kind": kind, "shard": s, "keys": pack(keys[a:b]), "counts": pack(counts[a:b])}
+                                                  for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a], schema)
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         keys = [unpack(k, np.uint64) for k in rows["keys"]]
@@ -115,7 +127,7 @@ def corpus_counts(blocks: DataFrame, shards: int) -> DataFrame:
         out["distinct"], out["tokens"] = first * int((totals > 0).sum()), first * int(totals.sum())
         return out
 
-    asked = blocks.mapInPandas(ask, "block string, role int, kind int, shard int, keys binary, counts binary")
+    asked = blocks.mapInArrow(ask, "block string, role int, kind int, shard int, keys binary, counts binary")
     return asked.groupBy("kind", "shard").applyInPandas(
         answer, "block string, role int, kind int, shard int, totals binary, tuned binary, distinct long, tokens long")
 
@@ -164,10 +176,12 @@ def score_documents(docs: DataFrame, held_out_in: int = 10, shards: int | None =
     as they are given; without training documents both scores use empty counts.
     """
     spark = docs.sparkSession
-    blocks = stored(text_blocks(docs, held_out_in), "token-blocks")
+    with small_batches(spark):
+        blocks = stored(text_blocks(docs, held_out_in), "token-blocks", large_rows=True)
     # More text means more shards, not larger ones.
-    parts = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_SHARD)
-    counts = stored(corpus_counts(blocks, parts), "ngram-counts")
+    shards = shards or max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_PER_SHARD)
+    with small_batches(spark):
+        counts = stored(corpus_counts(blocks, shards), "ngram-counts")
     totals = {r["kind"]: r for r in counts.groupBy("kind").agg(F.sum("distinct").alias("v"), F.sum("tokens").alias("n")).collect()}
     v, n = (totals[UNIGRAM]["v"], totals[UNIGRAM]["n"]) if totals else (0, 0)
     tuned_tokens = 0.1 * (v + 1)
