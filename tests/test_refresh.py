@@ -14,6 +14,7 @@ from evcharge.functions.timecols import add_hours, timestamp_literal
 from evcharge.operators import congestion, occupancy
 from evcharge.operators.driver_requests import driver_request_fulfilment, user_input_entries
 from evcharge.plans import live, sessions
+from evcharge.session import checkpoint_root, local_path
 from evcharge.sources import store, uploads
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -76,6 +77,35 @@ def test_date_that_loses_its_last_session(spark, tmp_path):
     assert got == [("a", 2), ("b", 2), ("c", 5), ("d", 4)]
 
 
+def test_merge_does_not_copy_the_sessions_it_keeps(spark, tmp_path):
+    """One landed line on each date rewrites all dates, but only landed sessions are stored in between. All sessions are made up."""
+    size = lambda folder: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names)
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 4 * 86_400)
+    null = F.lit(None).cast("string")
+    made = lambda n, kwh: spark.range(n).select(
+        F.col("id").cast("string").alias("session_id"), F.lit("1").alias("site_id"), null.alias("user_id"), F.lit("A").alias("station_id"), at.alias("connection_time"),
+        at.alias("disconnect_time"), F.lit(None).cast("timestamp").alias("done_charging_time"), F.lit(kwh).alias("kwh_delivered"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 8).alias("user_inputs"))
+    path = str(tmp_path / "store")
+    store.create_store(made(8000, 1.0), path)
+    typed = made(4, 2.0).withColumns({"file_name": F.lit("a.csv"), "line_no": F.col("session_id").cast("long"), "reject_reason": null})
+    root = local_path(checkpoint_root(spark))
+    before = size(root)
+    store.merge_into_store(typed, path)
+    assert size(root) - before < 400_000  # the texts of all sessions have 4 MB
+    got = store.read_store(spark, path)
+    assert {(r[0], r[1]) for r in got.groupBy("kwh_delivered").count().collect()} == {(1.0, 7996), (2.0, 4)}
+
+
+def test_merge_sees_a_value_that_moved_to_another_column(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1, 9, tzinfo=dt.timezone.utc)
+    schema = "session_id string, site_id string, user_id string, station_id string, connection_time timestamp, disconnect_time timestamp, done_charging_time timestamp, kwh_delivered double, user_inputs string"
+    path = str(tmp_path / "store")
+    store.create_store(spark.createDataFrame([("a", "1", None, "A", at, at, None, 3.0, None)], schema), path)
+    landed = ("x.csv", 1, "a", None, "1", "A", at, None, at, 3.0, None, None)
+    store.merge_into_store(spark.createDataFrame([landed], f"file_name string, line_no long, {schema}, reject_reason string"), path)
+    assert [tuple(r)[:9] for r in store.read_store(spark, path).select("site_id", "user_id", F.col("disconnect_time").isNull(), F.col("done_charging_time").isNull()).collect()] == [(None, "1", True, False)]
+
+
 def test_outlook_accuracy_equals_a_loop(spark, sf0001):
     got = live.live_state_outlook_accuracy_job(spark, sf0001).toPandas().set_index(["station_id", "offset"])
     start = timestamp_literal(live.FEED_START)
